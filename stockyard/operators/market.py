@@ -111,24 +111,39 @@ def flatten_video_details(winners: DataFrame, videos: DataFrame, topics: DataFra
     )
 
 
-def flatten_comment_threads(details: DataFrame, comments: DataFrame, limit: int = COMMENT_LIMIT) -> DataFrame:
-    """Up to ``limit`` top-level comments per detailed video and run, in response order."""
-    threads = (
+def comment_thread_items(comments: DataFrame, limit: int = COMMENT_LIMIT) -> DataFrame:
+    """The first ``limit`` threads of every successful comment response, one row per thread.
+
+    Stateless (no de-duplication), so it also runs on a stream of responses.
+    """
+    return (
         comments.where(F.col("error").isNull())
-        .select("batch_id", "video_id", F.posexplode(F.slice("items", 1, limit)).alias("pos", "it"))
+        .select("batch_id", "video_id", "ingested_at", F.posexplode(F.slice("items", 1, limit)).alias("pos", "it"))
         .select(
             "batch_id",
             "video_id",
+            "ingested_at",
             (F.col("pos") + 1).cast("int").alias("thread_pos"),
             F.col("it.snippet.topLevelComment.id").alias("comment_id"),
             F.col("it.snippet.topLevelComment.snippet.textDisplay").alias("text"),
             F.col("it.snippet.topLevelComment.snippet.likeCount").alias("like_count"),
             F.col("it.snippet.topLevelComment.snippet.publishedAt").alias("published_at"),
         )
-        .distinct()
     )
-    owners = details.select("batch_id", "logical_date", "video_id", "topic_id").distinct()
-    return threads.join(owners, ["batch_id", "video_id"], "inner").select(
+
+
+def video_owners(details: DataFrame) -> DataFrame:
+    """(run, video) -> attributed topic, one row each."""
+    return details.select("batch_id", "logical_date", "video_id", "topic_id").distinct()
+
+
+def flatten_comment_threads(details: DataFrame, comments: DataFrame, limit: int = COMMENT_LIMIT) -> DataFrame:
+    """Up to ``limit`` top-level comments per detailed video and run, in response order.
+
+    Exact copies of a saved response count once.
+    """
+    threads = comment_thread_items(comments, limit).drop("ingested_at").distinct()
+    return threads.join(video_owners(details), ["batch_id", "video_id"], "inner").select(
         "batch_id",
         "logical_date",
         "video_id",

@@ -21,9 +21,13 @@ def csv_scan(
     paths: str | Sequence[str],
     columns: Sequence[str],
     multi_line: bool = False,
+    with_source_file: bool = False,
 ) -> DataFrame:
     """Read header CSV files whose columns are ``columns``, all as text.
 
+    ``with_source_file`` adds the path of the file each row came from, so a
+    caller can attribute rows to the delivery that file carried.
+
     ``multi_line`` allows line breaks inside quoted fields; it stops Spark from
     splitting a file, so leave it off for large files without such fields.
     """
@@ -42,7 +46,10 @@ def csv_scan(
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-    return df.select(*[missing_to_null(c).alias(c) for c in columns])
+    cols = [missing_to_null(c).alias(c) for c in columns]
+    if with_source_file:
+        cols.append(F.col("_metadata.file_path").alias("source_file"))
+    return df.select(*cols)
 
 
 def write_csv_delivery(df: DataFrame, path: str, columns: Sequence[str]) -> None:
