@@ -64,7 +64,10 @@ def topic_search_hits(topics: DataFrame, search: DataFrame, limit: int = SEARCH_
 def first_topic_wins(hits: DataFrame) -> DataFrame:
     """Each (run, video) goes to the hit with the smallest topic position, then hit position."""
     w = Window.partitionBy("batch_id", "video_id").orderBy(
-        F.col("topic_pos").asc_nulls_last(), F.col("hit_pos").asc(), F.col("topic_id").asc_nulls_last()
+        F.col("topic_pos").asc_nulls_last(),
+        F.col("hit_pos").asc(),
+        F.col("topic_id").asc_nulls_last(),
+        F.col("logical_date").asc_nulls_last(),
     )
     return (
         hits.where(F.col("video_id").isNotNull())
@@ -175,11 +178,16 @@ class MarketRun:
 
 
 def market_runs(search: DataFrame) -> list[MarketRun]:
-    """Every run with its time: the earliest saved search call of the run."""
+    """Every (run, logical date) pair with the run's time: the earliest search call of the run.
+
+    The time belongs to the whole run (``batch_id``), so a stray response that
+    carries another logical date never makes its run look later than it was.
+    """
+    times = search.groupBy("batch_id").agg(F.min("ingested_at").alias("run_time"))
+    pairs = search.select("batch_id", "logical_date").distinct()
     rows = (
-        search.groupBy("batch_id", "logical_date")
-        .agg(F.min("ingested_at").alias("run_time"))
-        .orderBy("run_time", "batch_id")
+        pairs.join(times, "batch_id")
+        .orderBy("run_time", "batch_id", "logical_date")
         .limit(MAX_RUNS + 1)
         .collect()
     )
