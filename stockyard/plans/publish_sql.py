@@ -14,10 +14,14 @@ from stockyard.functions.nulls import MISSING_TOKENS
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
-def _nz(col: str) -> str:
+def null_tokens(col: str) -> str:
+    """NULL for the feeds' missing-value tokens."""
     return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END"
 
 
+_nz = null_tokens
+
+
 def _kept(table: str, cols: list[str]) -> str:
     sel = ", ".join(f"{_nz(c)} AS {c}" for c in cols)
     return (
