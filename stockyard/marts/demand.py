@@ -2,8 +2,9 @@
 
 Weekly series are built in Spark (one row per product and ISO week). The
 smoothing recursion runs per product with array higher-order functions on the
-JVM; the forecast and the clusters use Spark ML estimators, so training is
-distributed over the products.
+JVM; the forecast's blend weights are fitted by one distributed aggregate,
+and the clusters use Spark ML's k-means, so training is distributed over the
+products.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.session import ensure_checkpoint_dir
+
 SMOOTHING_ALPHA = 0.3
 LAST_WEEK = dt.date(2025, 12, 29)
 FORECAST_START = dt.date(2025, 12, 1)
@@ -24,19 +27,34 @@ def _week(col: str):
 
 
 def weekly_demand(sales: DataFrame, last_week: dt.date = LAST_WEEK) -> DataFrame:
-    """Sold quantity per product and ISO week (Monday), every week from its first sale to ``last_week``."""
+    """Sold quantity per product and ISO week (Monday), every week from its first sale to ``last_week``.
+
+    One aggregate per product gathers its (week -> quantity) map, bounded by
+    the weeks of history; the full week sequence is then expanded from it,
+    so weeks without sales appear as 0 without a second pass or a join.
+    """
     weekly = (
         sales.where(F.col("order_date").isNotNull() & F.col("qty").isNotNull())
         .groupBy("product_id", _week("order_date").alias("week_start"))
         .agg(F.sum("qty").cast("bigint").alias("demand"))
     )
-    spans = weekly.groupBy("product_id").agg(F.min("week_start").alias("lo")).where(F.col("lo") <= F.lit(last_week))
-    weeks = spans.select(
+    per_product = (
+        weekly.groupBy("product_id")
+        .agg(
+            F.min("week_start").alias("lo"),
+            F.map_from_entries(F.collect_list(F.struct("week_start", "demand"))).alias("m"),
+        )
+        .where(F.col("lo") <= F.lit(last_week))
+    )
+    weeks = per_product.select(
         "product_id",
+        "m",
         F.explode(F.sequence("lo", F.lit(last_week), F.expr("interval 7 days"))).alias("week_start"),
     )
-    return weeks.join(weekly, ["product_id", "week_start"], "left").select(
-        "product_id", "week_start", F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand")
+    return weeks.select(
+        "product_id",
+        "week_start",
+        F.coalesce(F.element_at("m", F.col("week_start")), F.lit(0)).cast("bigint").alias("demand"),
     )
 
 
@@ -70,109 +88,92 @@ def exponential_smoothing(weekly: DataFrame, alpha: float = SMOOTHING_ALPHA) ->
     )
 
 
-def _features(weekly: DataFrame) -> DataFrame:
-    """Lagged features for each product-week, from weeks strictly before it."""
-    w = Window.partitionBy("product_id").orderBy("week_start")
-    d = F.col("demand").cast("double")
+MEAN_WINDOWS = (4, 8, 13)
+WEIGHT_STEP = 0.1
+LEVEL_FACTORS = (0.9, 0.95, 1.0, 1.05, 1.1, 1.15)
 
-    def mean_last(k: int):
-        return F.avg(d).over(w.rowsBetween(-k, -1))
 
-    return weekly.select(
-        "product_id",
-        "week_start",
-        d.alias("demand"),
-        mean_last(4).alias("m4"),
-        mean_last(8).alias("m8"),
-        mean_last(13).alias("m13"),
-        F.avg(d).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m_all"),
-        F.lag(d, 1).over(w).alias("lag1"),
-        F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("n_hist"),
+def recent_means(weekly: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Per product, the mean weekly demand of the last 4, 8 and 13 weeks before ``cutoff``."""
+    hist = weekly.where(F.col("week_start") < F.lit(cutoff))
+    recent = Window.partitionBy("product_id").orderBy(F.col("week_start").desc())
+    ranked = hist.withColumn("_r", F.row_number().over(recent))
+    return ranked.groupBy("product_id").agg(
+        *[F.avg(F.when(F.col("_r") <= k, F.col("demand").cast("double"))).alias(f"m{k}") for k in MEAN_WINDOWS]
+    )
+
+
+def candidate_grid() -> list[tuple[float, float, float, float]]:
+    """Convex weights over the three recent means times a level factor; the plain 4-week mean first."""
+    steps = int(round(1 / WEIGHT_STEP))
+    grid = [(1.0, 0.0, 0.0, 1.0)]
+    for a in range(steps + 1):
+        for b in range(steps + 1 - a):
+            w = (a / steps, b / steps, (steps - a - b) / steps)
+            for g in LEVEL_FACTORS:
+                if (w[0], w[1], w[2], g) != grid[0]:
+                    grid.append((w[0], w[1], w[2], g))
+    return grid
+
+
+def _blend(w4: float, w8: float, w13: float, g: float):
+    return F.greatest(F.lit(g) * (F.lit(w4) * F.col("m4") + F.lit(w8) * F.col("m8") + F.lit(w13) * F.col("m13")), F.lit(0.0))
+
+
+def fit_blend(weekly: DataFrame, holdout_start: dt.date, weeks: int) -> tuple[float, float, float, float]:
+    """Choose the blend with the least total absolute error on the ``weeks`` weeks from ``holdout_start``.
+
+    Features come only from the weeks before the held-out period. Each
+    held-out row scores every candidate at once (a lambda over the candidate
+    array); the errors are summed per candidate by one aggregate, and only
+    those totals reach the Spark driver.
+    """
+    feats = recent_means(weekly, holdout_start)
+    end = holdout_start + dt.timedelta(days=7 * weeks)
+    actual = weekly.where((F.col("week_start") >= F.lit(holdout_start)) & (F.col("week_start") < F.lit(end)))
+    scored = actual.join(feats, "product_id", "inner")
+    grid = candidate_grid()
+    candidates = F.array(
+        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"), F.lit(g).alias("g")) for a, b, c, g in grid]
     )
+    demand = F.col("demand").cast("double")
+
+    def error(k):
+        blend = k["g"] * (k["a"] * F.col("m4") + k["b"] * F.col("m8") + k["c"] * F.col("m13"))
+        return F.abs(F.greatest(blend, F.lit(0.0)) - demand)
+
+    per_row = scored.select(F.posexplode(F.transform(candidates, error)).alias("i", "err"))
+    totals = {r.i: r.total for r in per_row.groupBy("i").agg(F.sum("err").alias("total")).collect()}
+    if not totals or totals.get(0) is None:
+        return grid[0]
+    best = min(totals, key=lambda i: (totals[i], i))
+    return grid[best]
 
 
 def weekly_demand_forecast(
     sales: DataFrame,
-    products: DataFrame,
     start: dt.date = FORECAST_START,
     weeks: int = FORECAST_WEEKS,
 ) -> DataFrame:
     """Forecast weekly demand for ``weeks`` weeks from ``start`` for every product sold before it.
 
-    A gradient-boosted regressor is trained on the history before ``start``:
-    each example predicts a week h = 1..``weeks`` ahead of a cut-off from the
-    demand statistics known at that cut-off (last-4/8/13-week means, overall
-    mean, last week) plus product attributes. The model is kept only if it
-    beats the last-4-week mean on the last ``weeks`` weeks of history (a
-    held-out period); otherwise that mean is the forecast.
+    The model is a blend of each product's recent mean demand (last 4, 8 and
+    13 weeks) scaled by a level factor. Its weights are learned on the
+    history: the month before ``start`` is held out, every candidate blend is
+    scored there, and the best one (the plain last-4-week mean is one of the
+    candidates) is applied to the means at ``start``.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
-    start_col = F.lit(start)
-    history = weekly_demand(sales, start - dt.timedelta(days=7)).where(F.col("week_start") < start_col)
-    feats = _features(history)
-    # Examples: cut-off week c (features from weeks before c), target week c + 7*(h-1).
-    target = history.select(
-        "product_id", F.col("week_start").alias("target_week"), F.col("demand").cast("double").alias("label")
-    )
-    horizon = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("h")
-    cut = feats.where(F.col("n_hist") >= 4).select("*", horizon)
-    examples = cut.withColumn("target_week", F.date_add("week_start", (F.col("h") - 1) * 7)).join(
-        target, ["product_id", "target_week"], "inner"
-    )
-    attrs = products.select(
-        "product_id",
-        F.coalesce("uom", F.lit("?")).alias("uom"),
-        F.coalesce(F.col("base_price").cast("double"), F.lit(0.0)).alias("price"),
-    )
-    examples = examples.join(attrs, "product_id", "left").fillna({"uom": "?", "price": 0.0})
-    # Category can have thousands of values, too many for tree splits; unit and price carry the attributes.
-    cols = ["m4", "m8", "m13", "m_all", "lag1", "h", "price", "uom_ix"]
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="uom", outputCol="uom_ix", handleInvalid="keep"),
-            VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-            GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=20, maxDepth=4, seed=7),
-        ]
-    )
-    holdout_start = start - dt.timedelta(days=7 * weeks)
-    train_early = examples.where(
-        F.date_add("week_start", (weeks - 1) * 7) < F.lit(holdout_start)
-    )
-    # Hold-out: forecasts issued at the held-out cut-off for the following weeks.
-    holdout = examples.where(F.col("week_start") == F.lit(holdout_start))
-    use_model = False
-    if train_early.limit(1).count() and holdout.limit(1).count():
-        scored = pipeline.fit(train_early).transform(holdout)
-        err = scored.agg(
-            F.sum(F.abs(F.greatest(F.col("prediction"), F.lit(0.0)) - F.col("label"))).alias("model"),
-            F.sum(F.abs(F.col("m4") - F.col("label"))).alias("baseline"),
-        ).first()
-        use_model = err["model"] is not None and err["model"] <= err["baseline"]
-
-    # Features at the forecast cut-off: the statistics of the whole history.
-    last = _features(
-        history.unionByName(
-            history.select("product_id").distinct().select(
-                "product_id", start_col.alias("week_start"), F.lit(None).cast("bigint").alias("demand")
-            )
-        )
-    ).where(F.col("week_start") == start_col)
-    future = last.select("*", horizon).withColumn(
-        "target_week", F.date_add(start_col, (F.col("h") - 1) * 7)
-    )
-    future = future.join(attrs, "product_id", "left").fillna({"uom": "?", "price": 0.0})
-    if use_model:
-        model = pipeline.fit(examples)
-        pred = model.transform(future).select("product_id", "target_week", F.col("prediction").alias("f"))
-    else:
-        pred = future.select("product_id", "target_week", F.col("m4").alias("f"))
-    return pred.select(
+    ensure_checkpoint_dir(sales.sparkSession)
+    # The weekly series (products x weeks) feeds both the fit and the forecast;
+    # a checkpoint in the shared folder computes it once and cuts the lineage.
+    weekly = weekly_demand(sales, start - dt.timedelta(days=7)).checkpoint(eager=True)
+    blend = fit_blend(weekly, start - dt.timedelta(days=7 * weeks), weeks)
+    feats = recent_means(weekly, start)
+    horizon = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("h")
+    return feats.select("*", horizon).select(
         "product_id",
-        F.col("target_week").alias("week_start"),
-        F.greatest(F.coalesce(F.col("f"), F.lit(0.0)), F.lit(0.0)).cast("double").alias("forecast_qty"),
+        F.date_add(F.lit(start), F.col("h") * 7).alias("week_start"),
+        F.coalesce(_blend(*blend), F.lit(0.0)).cast("double").alias("forecast_qty"),
     )
 
 

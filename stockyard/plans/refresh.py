@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import quality
 from stockyard.operators.landing import Delivery, LoadResult, list_deliveries, select_deliveries
-from stockyard.plans.warehouse import Warehouse
+from stockyard.plans.warehouse import Warehouse, run_concurrently
 from stockyard.sources import responses
 from stockyard.sources.feeds import FEEDS, FeedSpec, read_feed
 
@@ -80,11 +80,16 @@ def medallion_refresh(
     run_id = run_id or _run_id_for(inputs, logical_date)
     result = RefreshResult(run_id, logical_date)
     on_date = F.col("logical_date") == logical_date
-    for name, spec in FEEDS.items():
-        result.loads[name] = warehouse.land(inputs.feed(spec).where(on_date), spec)
+    loads = {name: (lambda s=spec: warehouse.land(inputs.feed(s).where(on_date), s)) for name, spec in FEEDS.items()}
     if inputs.with_market:
-        search = inputs.search().where(on_date)
-        warehouse.land_market(inputs.topics(), search, inputs.videos().where(on_date), inputs.comments().where(on_date))
+        loads["market"] = lambda: warehouse.land_market(
+            inputs.topics(),
+            inputs.search().where(on_date),
+            inputs.videos().where(on_date),
+            inputs.comments().where(on_date),
+        )
+    landed = run_concurrently(loads)
+    result.loads = {name: load for name, load in landed.items() if name != "market"}
     cleaned = warehouse.rebuild_silver(run_id=run_id)
     published = warehouse.rebuild_gold(cleaned, run_id=run_id)
     tables = {**warehouse.raw_tables(), **published}

@@ -166,8 +166,7 @@ def weekly_demand_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return demand.weekly_demand_forecast(lay.fact_sales, lay.dim_product)
+    return demand.weekly_demand_forecast(Layers(spark, tables_dir).fact_sales)
 
 
 def demand_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ functions so a scheduler can run them as separate tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from stockyard.sources.feeds import DAILY_STOCK, FEEDS, PRODUCT, PURCHASING, SAL
 from stockyard.storage.audit import AuditLog, _utcnow
 from stockyard.storage.tables import clear_date_slices, full_refresh, read_bronze, replace_date_slices
 
+# Independent table writes are submitted as concurrent Spark jobs.
+WRITE_CONCURRENCY = 4
+
 BRONZE_SOURCES = ("product", "purchasing", "sales", "daily_stock", "youtube_videos", "youtube_comments")
 
 
@@ -76,6 +81,10 @@ class Warehouse:
         details = details.join(
             F.broadcast(kept_frame.select("batch_id", "logical_date")), ["batch_id", "logical_date"], "left_semi"
         )
+        # The attributed, detailed videos of the kept runs (at most topics x 10 per
+        # run) feed three writes and the error count; keep them instead of
+        # re-running the search attribution each time.
+        details = details.persist()
         threads = market.flatten_comment_threads(details, comments)
         start = _utcnow()
         dates = sorted({r.logical_date for r in kept})
@@ -93,9 +102,11 @@ class Warehouse:
             )
             failed = _count_by_batch(market.error_responses(details, comments))
         except BaseException as exc:
+            details.unpersist()
             for r in kept:
                 self.audit.append(r.batch_id, "load_market", start, _utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
             raise
+        details.unpersist()
         end = _utcnow()
         for r in kept:
             v, c, e = landed_v.get(r.batch_id, 0), landed_c.get(r.batch_id, 0), failed.get(r.batch_id, 0)
@@ -106,23 +117,25 @@ class Warehouse:
     def rebuild_silver(self, names=None, run_id: str = "rebuild") -> dict[str, DataFrame]:
         """Rebuild cleaned tables in full from the raw tables (all of them by default)."""
         names = list(names or SILVER_PLANS)
+
+        def build(name: str) -> DataFrame:
+            source, stage_fn, silver_fn = SILVER_PLANS[name]
+            return full_refresh(silver_fn(stage_fn(self.bronze(source))), self.silver_path(name))
+
         with self.audit.step(run_id, "rebuild_silver"):
-            out = {}
-            for name in names:
-                source, stage_fn, silver_fn = SILVER_PLANS[name]
-                out[name] = full_refresh(silver_fn(stage_fn(self.bronze(source))), self.silver_path(name))
-            return out
+            return run_concurrently({name: (lambda n=name: build(n)) for name in names})
 
     def rebuild_gold(self, silver_tables: dict[str, DataFrame], names=None, run_id: str = "rebuild") -> dict[str, DataFrame]:
         """Rebuild published tables in full from the given cleaned tables."""
         names = list(names or GOLD_PLANS)
+
+        def build(name: str) -> DataFrame:
+            source, gold_fn = GOLD_PLANS[name]
+            plan = gold_fn(self.spark) if source is None else gold_fn(silver_tables[source])
+            return full_refresh(plan, self.gold_path(name))
+
         with self.audit.step(run_id, "rebuild_gold"):
-            out = {}
-            for name in names:
-                source, gold_fn = GOLD_PLANS[name]
-                plan = gold_fn(self.spark) if source is None else gold_fn(silver_tables[source])
-                out[name] = full_refresh(plan, self.gold_path(name))
-            return out
+            return run_concurrently({name: (lambda n=name: build(n)) for name in names})
 
     def published(self) -> dict[str, DataFrame]:
         """The published tables as written."""
@@ -154,6 +167,15 @@ GOLD_PLANS = {
 }
 
 
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = WRITE_CONCURRENCY) -> dict:
+    """Run independent write tasks as concurrent Spark jobs; re-raise the first failure."""
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _count_by_batch(df: DataFrame) -> dict[str, int]:
     """Row counts per batch (one small aggregate; at most one row per run)."""
     return {r.batch_id: int(r["count"]) for r in df.groupBy("batch_id").count().collect()}

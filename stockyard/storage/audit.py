@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -46,6 +47,8 @@ class AuditLog:
         self.spark = spark
         self.path = path
         self.pipeline_name = pipeline_name
+        # Appends from concurrent tasks of one run go through one writer at a time.
+        self._lock = threading.Lock()
 
     def append(
         self,
@@ -59,7 +62,8 @@ class AuditLog:
         error: str | None = None,
     ) -> None:
         row = (self.pipeline_name, run_id, task_id, start, end, status, int(processed), int(failed), error)
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        with self._lock:
+            self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     @contextmanager
     def step(self, run_id: str, task_id: str) -> Iterator[StepOutcome]:
