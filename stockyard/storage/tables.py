@@ -24,7 +24,8 @@ BRONZE_SCHEMA = T.StructType(
     ]
 )
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE_SCHEMA.fields)
-_DATA_COLUMNS = [c for c in BRONZE_COLUMNS if c != "partition_date"]
+# Bounds the size of any one output file, however large a slice or table grows.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def replace_date_slices(bronze: DataFrame, path: str) -> None:
@@ -38,6 +39,7 @@ def replace_date_slices(bronze: DataFrame, path: str) -> None:
         bronze.select(*BRONZE_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("partition_date")
         .parquet(path)
     )
@@ -63,7 +65,7 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
     """Rebuild a table in full and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
