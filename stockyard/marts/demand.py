@@ -201,8 +201,11 @@ def demand_profile_clusters(sales: DataFrame, k: int = 4, year: int = 2025, seed
         F.sequence(F.lit(0), F.lit(n_weeks - 1)),
         lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)) / F.col("total"),
     )
-    vectors = per_product.select(
-        "product_id", "total", "m", array_to_vector(profile).alias("features")
+    # One row per product; checkpointed in the shared folder so the k-means
+    # iterations read it back instead of re-running the sales pipeline.
+    ensure_checkpoint_dir(sales.sparkSession)
+    vectors = per_product.select("product_id", "total", "m", array_to_vector(profile).alias("features")).checkpoint(
+        eager=True
     )
     n = vectors.count()
     if n == 0:

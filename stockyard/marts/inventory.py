@@ -174,3 +174,75 @@ def safety_stock_reorder_point(
         safety.alias("safety_stock"),
         (F.col("mean_daily") * lead_pos + safety).alias("reorder_point"),
     )
+
+
+def stockout_days(stock: DataFrame, sales: DataFrame, window_days: int = 7) -> DataFrame:
+    """Days a product had no stock on hand while it sold in the trailing ``window_days`` days.
+
+    Such days point at lost sales or late replenishment. Sales are reduced to
+    one row per product and day before they meet the stock series; the
+    trailing sum is a range window over those daily rows.
+    """
+    stock_days = stock.where(F.col("date_day").isNotNull()).select(
+        "product_id", F.col("date_day").alias("day"), "on_hand_qty", F.lit(True).alias("_is_stock")
+    )
+    sold = daily_sales_qty(sales).withColumn("_lines", F.lit(1))
+    both = stock_days.join(sold, ["product_id", "day"], "full")
+    w = Window.partitionBy("product_id").orderBy(F.unix_date("day")).rangeBetween(-(window_days - 1), 0)
+    rolled = both.select(
+        "product_id",
+        "day",
+        "on_hand_qty",
+        "_is_stock",
+        F.sum("qty").over(w).cast("bigint").alias("qty_recent"),
+        F.sum("_lines").over(w).cast("bigint").alias("sale_days_recent"),
+    )
+    return rolled.where(F.col("_is_stock") & (F.col("on_hand_qty") <= 0) & (F.col("qty_recent") > 0)).select(
+        "product_id", F.col("day").alias("date_day"), "on_hand_qty", "qty_recent", "sale_days_recent"
+    )
+
+
+def stock_turnover_by_category(stock: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly cost of goods sold over average inventory value, per category and product currency.
+
+    Both sides are valued at base cost, in the product's own currency: cost of
+    goods sold is sold quantity x base cost (returns reduce it), inventory
+    value is the mean over reported days of max(on hand, 0) x base cost.
+    """
+    cost = products.select("product_id", "category", "currency", "base_cost").where(F.col("base_cost").isNotNull())
+    sold = (
+        sales.where(F.col("order_date").isNotNull() & F.col("qty").isNotNull())
+        .groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("qty").alias("qty"))
+        .join(cost, "product_id", "inner")
+        .groupBy("category", "currency", "month")
+        .agg(F.sum((F.col("qty").cast("decimal(20,0)") * F.col("base_cost"))).cast("decimal(38,3)").alias("cogs"))
+    )
+    held = (
+        stock.where(F.col("date_day").isNotNull() & F.col("on_hand_qty").isNotNull())
+        .join(cost, "product_id", "inner")
+        .select(
+            "category",
+            "currency",
+            F.trunc("date_day", "month").alias("month"),
+            "date_day",
+            (F.greatest(F.col("on_hand_qty"), F.lit(0)).cast("decimal(20,0)") * F.col("base_cost")).alias("value"),
+        )
+        .groupBy("category", "currency", "month", "date_day")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("category", "currency", "month")
+        .agg(F.avg(F.col("value").cast("double")).alias("avg_inventory_value"), F.count(F.lit(1)).alias("stock_days"))
+    )
+    both = held.join(sold, ["category", "currency", "month"], "full")
+    turnover = F.when(
+        F.col("avg_inventory_value") > 0, F.col("cogs").cast("double") / F.col("avg_inventory_value")
+    )
+    return both.select(
+        "category",
+        "currency",
+        "month",
+        F.coalesce("cogs", F.lit(0).cast("decimal(38,3)")).cast("decimal(38,3)").alias("cogs"),
+        "avg_inventory_value",
+        F.coalesce("stock_days", F.lit(0)).cast("bigint").alias("stock_days"),
+        turnover.alias("turnover"),
+    )

@@ -46,6 +46,16 @@ def safety_stock_reorder_point(spark: SparkSession, tables_dir: str) -> DataFram
     return inventory.safety_stock_reorder_point(lay.fact_sales, lay.fact_purchasing)
 
 
+def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lay = Layers(spark, tables_dir)
+    return inventory.stockout_days(lay.fact_daily_stock, lay.fact_sales)
+
+
+def stock_turnover_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lay = Layers(spark, tables_dir)
+    return inventory.stock_turnover_by_category(lay.fact_daily_stock, lay.fact_sales, lay.dim_product)
+
+
 # sales and purchasing
 def monthly_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.monthly_revenue_by_product(Layers(spark, tables_dir).fact_sales)

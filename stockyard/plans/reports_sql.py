@@ -437,7 +437,44 @@ FROM per_delivery d LEFT JOIN per_key k USING (batch_id, logical_date, ingested_
 """
 )
 
+STOCKOUT_DAYS_SQL = with_layers(
+    """
+SELECT product_id, date_day, on_hand_qty, qty_recent, sale_days_recent FROM (
+  SELECT s.product_id, s.date_day, s.on_hand_qty,
+         (SELECT CAST(sum(d.q) AS BIGINT) FROM (SELECT order_date, sum(qty) AS q FROM fact_sales f
+              WHERE f.product_id = s.product_id AND f.order_date IS NOT NULL AND f.qty IS NOT NULL GROUP BY order_date) d
+          WHERE d.order_date BETWEEN s.date_day - INTERVAL 6 DAY AND s.date_day) AS qty_recent,
+         (SELECT CAST(count(DISTINCT f.order_date) AS BIGINT) FROM fact_sales f
+          WHERE f.product_id = s.product_id AND f.qty IS NOT NULL
+            AND f.order_date BETWEEN s.date_day - INTERVAL 6 DAY AND s.date_day) AS sale_days_recent
+  FROM fact_daily_stock s WHERE s.date_day IS NOT NULL AND s.on_hand_qty <= 0)
+WHERE qty_recent > 0
+"""
+)
+
+STOCK_TURNOVER_BY_CATEGORY_SQL = with_layers(
+    """
+, cost AS (SELECT product_id, category, currency, base_cost FROM dim_product WHERE base_cost IS NOT NULL),
+sold AS (SELECT c.category, c.currency, CAST(date_trunc('month', f.order_date) AS DATE) AS month,
+                CAST(sum(CAST(f.qty AS DECIMAL(20,0)) * c.base_cost) AS DECIMAL(38,3)) AS cogs
+         FROM fact_sales f JOIN cost c USING (product_id)
+         WHERE f.order_date IS NOT NULL AND f.qty IS NOT NULL GROUP BY ALL),
+daily AS (SELECT c.category, c.currency, CAST(date_trunc('month', s.date_day) AS DATE) AS month, s.date_day,
+                 sum(CAST(greatest(s.on_hand_qty, 0) AS DECIMAL(20,0)) * c.base_cost) AS value
+          FROM fact_daily_stock s JOIN cost c USING (product_id)
+          WHERE s.date_day IS NOT NULL AND s.on_hand_qty IS NOT NULL GROUP BY ALL),
+held AS (SELECT category, currency, month, avg(CAST(value AS DOUBLE)) AS avg_inventory_value, count(*) AS stock_days
+         FROM daily GROUP BY ALL)
+SELECT category, currency, month, CAST(coalesce(cogs, 0) AS DECIMAL(38,3)) AS cogs, avg_inventory_value,
+       CAST(coalesce(stock_days, 0) AS BIGINT) AS stock_days,
+       CASE WHEN avg_inventory_value > 0 THEN CAST(cogs AS DOUBLE) / avg_inventory_value END AS turnover
+FROM held FULL OUTER JOIN sold USING (category, currency, month)
+"""
+)
+
 REPORTS_SQL = {
+    "stockout_days": STOCKOUT_DAYS_SQL,
+    "stock_turnover_by_category": STOCK_TURNOVER_BY_CATEGORY_SQL,
     "negative_stock_spells": NEGATIVE_STOCK_SPELLS_SQL,
     "stock_series_gap_fill": STOCK_SERIES_GAP_FILL_SQL,
     "days_of_supply": DAYS_OF_SUPPLY_SQL,
