@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from stockyard.operators import gold, market, silver, staging
 from stockyard.operators.landing import LoadResult, land_feed
 from stockyard.session import configure
-from stockyard.sources.feeds import DAILY_STOCK, FEEDS, PRODUCT, PURCHASING, SALES, FeedSpec
-from stockyard.storage.audit import AuditLog, _utcnow
+from stockyard.sources.feeds import FeedSpec
+from stockyard.storage.audit import AuditLog, utcnow
 from stockyard.storage.tables import clear_date_slices, full_refresh, read_bronze, replace_date_slices
 
 # Independent table writes are submitted as concurrent Spark jobs.
@@ -86,7 +86,7 @@ class Warehouse:
         # re-running the search attribution each time.
         details = details.persist()
         threads = market.flatten_comment_threads(details, comments)
-        start = _utcnow()
+        start = utcnow()
         dates = sorted({r.logical_date for r in kept})
         try:
             replace_date_slices(market.video_records(details, kept_frame), self.bronze_path("youtube_videos"))
@@ -104,10 +104,10 @@ class Warehouse:
         except BaseException as exc:
             details.unpersist()
             for r in kept:
-                self.audit.append(r.batch_id, "load_market", start, _utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
+                self.audit.append(r.batch_id, "load_market", start, utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
             raise
         details.unpersist()
-        end = _utcnow()
+        end = utcnow()
         for r in kept:
             v, c, e = landed_v.get(r.batch_id, 0), landed_c.get(r.batch_id, 0), failed.get(r.batch_id, 0)
             self.audit.append(r.batch_id, "load_market", start, end, "success", v + c, e)
@@ -180,5 +180,3 @@ def _count_by_batch(df: DataFrame) -> dict[str, int]:
     """Row counts per batch (one small aggregate; at most one row per run)."""
     return {r.batch_id: int(r["count"]) for r in df.groupBy("batch_id").count().collect()}
 
-
-__all__ = ["FEEDS", "Warehouse", "DAILY_STOCK", "PRODUCT", "PURCHASING", "SALES"]

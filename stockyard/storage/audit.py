@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stockyard.storage.tables import path_exists
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("pipeline_name", T.StringType()),
@@ -28,7 +30,7 @@ AUDIT_SCHEMA = T.StructType(
 PIPELINE_NAME = "supply_chain_daily_refresh"
 
 
-def _utcnow() -> dt.datetime:
+def utcnow() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
@@ -69,17 +71,15 @@ class AuditLog:
     def step(self, run_id: str, task_id: str) -> Iterator[StepOutcome]:
         """Audit the enclosed task: success with its counts, or failure with the error, re-raised."""
         outcome = StepOutcome()
-        start = _utcnow()
+        start = utcnow()
         try:
             yield outcome
         except BaseException as exc:
-            self.append(run_id, task_id, start, _utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
+            self.append(run_id, task_id, start, utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
             raise
-        self.append(run_id, task_id, start, _utcnow(), "success", outcome.processed, outcome.failed)
+        self.append(run_id, task_id, start, utcnow(), "success", outcome.processed, outcome.failed)
 
     def read(self) -> DataFrame:
-        from stockyard.storage.tables import path_exists
-
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)

@@ -21,7 +21,6 @@ from stockyard.operators.landing import feed_envelope, land_feed, latest_per_dat
 from stockyard.session import configure
 from stockyard.sources.feeds import SALES
 from stockyard.storage.audit import AuditLog
-from stockyard.storage.tables import path_exists
 
 STORE_COLUMNS = ("ingestion_timestamp",) + silver.SALES_COLUMNS
 
@@ -233,7 +232,3 @@ def daily_totals(spark: SparkSession, output_root: str) -> DataFrame:
     t = spark.read.parquet(UpsertPaths(output_root).totals(epoch))
     qty = F.when(F.col("n_qty") > 0, F.col("total_qty")).cast("bigint")
     return t.select("order_date", F.col("n_lines").cast("bigint"), qty.alias("total_qty"))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
