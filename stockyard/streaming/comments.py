@@ -5,8 +5,9 @@ responses they refer to are static tables. Each micro-batch is flattened
 exactly as the batch job does (first 20 threads, error responses skipped,
 only attributed and detailed videos) with a stream-static join, and a
 streaming aggregation keeps per video the set of comment ids and runs seen.
-The sets live in the checkpointed state store, so a restart resumes them;
-their size per video is bounded by the comments landed for it.
+The sets live in the checkpointed state store, so a restart resumes them.
+Their size per video has a fixed bound whatever the data size: a run lands at
+most 20 threads per video, so a video's set holds at most 20 ids per run.
 """
 
 from __future__ import annotations
