@@ -1,4 +1,8 @@
-"""Quality-check jobs over the layers derived from a folder of delivered tables."""
+"""Quality-check jobs over the written warehouse of a folder of delivered tables.
+
+The checks read the landed raw tables and the published tables as written
+(``stockyard.plans.published``), the way the daily gate sees them.
+"""
 
 from __future__ import annotations
 
@@ -6,49 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import gold, quality
-from stockyard.plans.layers import Layers
 from stockyard.plans.publish import fresh_warehouse
-from stockyard.sources.feeds import DAILY_STOCK, PRODUCT, PURCHASING, SALES
-
+from stockyard.plans.published import published_tables, published_warehouse, raw_tables
 
-def raw_tables(layers: Layers) -> dict[str, DataFrame]:
-    return {
-        "bronze_product": layers.bronze(PRODUCT),
-        "bronze_purchasing": layers.bronze(PURCHASING),
-        "bronze_sales": layers.bronze(SALES),
-        "bronze_daily_stock": layers.bronze(DAILY_STOCK),
-        "bronze_youtube_videos": layers.bronze_youtube_videos,
-        "bronze_youtube_comments": layers.bronze_youtube_comments,
-    }
 
-
-def all_tables(layers: Layers) -> dict[str, DataFrame]:
-    return {**raw_tables(layers), **layers.published()}
+def all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {**raw_tables(spark, tables_dir), **published_tables(spark, tables_dir)}
 
 
 def raw_record_key_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records without a record key, per landed table."""
-    return quality.evaluate(raw_tables(Layers(spark, tables_dir)), quality.RAW_KEY_CHECKS)
+    return quality.evaluate(raw_tables(spark, tables_dir), quality.RAW_KEY_CHECKS)
 
 
 def gold_not_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.evaluate(Layers(spark, tables_dir).published(), quality.NOT_NULL_CHECKS)
+    return quality.evaluate(published_tables(spark, tables_dir), quality.NOT_NULL_CHECKS)
 
 
 def gold_unique_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.evaluate(Layers(spark, tables_dir).published(), quality.UNIQUE_CHECKS)
+    return quality.evaluate(published_tables(spark, tables_dir), quality.UNIQUE_CHECKS)
 
 
 def gold_relationship_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.evaluate(Layers(spark, tables_dir).published(), quality.RELATIONSHIP_CHECKS)
+    return quality.evaluate(published_tables(spark, tables_dir), quality.RELATIONSHIP_CHECKS)
 
 
 def gold_missing_and_duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.evaluate(Layers(spark, tables_dir).published(), quality.MISSING_AND_DUPLICATE_CHECKS)
+    return quality.evaluate(published_tables(spark, tables_dir), quality.MISSING_AND_DUPLICATE_CHECKS)
 
 
 def business_rule_failed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.evaluate(Layers(spark, tables_dir).published(), quality.BUSINESS_RULE_CHECKS)
+    return quality.evaluate(published_tables(spark, tables_dir), quality.BUSINESS_RULE_CHECKS)
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,11 +50,10 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit log and returns the written report so it can be inspected.
     """
     wh = fresh_warehouse(spark, "quality_gate")
-    layers = Layers(spark, tables_dir)
     report_path = f"{wh.root}/quality/gate_results"
     try:
         with wh.audit.step("quality_gate", "quality_gate"):
-            return quality.quality_gate(all_tables(layers), quality.ALL_CHECKS, report_path)
+            return quality.quality_gate(all_tables(spark, tables_dir), quality.ALL_CHECKS, report_path)
     except quality.QualityGateFailed as failed:
         return failed.report
 
@@ -70,7 +61,7 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rule_breaking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-breaking sales, purchasing and stock rows, written to a quarantine table."""
     wh = fresh_warehouse(spark, "quarantine")
-    rows = quality.rule_breaking_rows(Layers(spark, tables_dir).published())
+    rows = quality.rule_breaking_rows(published_tables(spark, tables_dir))
     path = f"{wh.root}/quality/quarantine"
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -78,19 +69,21 @@ def quarantine_rule_breaking_rows(spark: SparkSession, tables_dir: str) -> DataF
 
 def stock_grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product-day pairs appearing more than once in the published stock fact."""
-    stock = Layers(spark, tables_dir).fact_daily_stock
+    stock = published_tables(spark, tables_dir)["fact_daily_stock"]
     return quality.grain_duplicates(stock, ["product_id", "date_day"]).select(
         "product_id", "date_day", F.col("n_rows").cast("bigint")
     )
 
 
-def reconcile_measures(layers: Layers) -> DataFrame:
+def reconcile_measures(
+    fact_sales: DataFrame, silver_sales: DataFrame, fact_purchasing: DataFrame, silver_purchasing: DataFrame
+) -> DataFrame:
     """Published measures against a recomputation from the cleaned rows, per fact and currency."""
-    sales = layers.fact_sales.select("sales_id", "sale_currency", F.col("net_revenue").alias("published")).join(
-        layers.silver_sales.select("sales_id", gold.net_revenue().alias("recomputed")), "sales_id", "left"
+    sales = fact_sales.select("sales_id", "sale_currency", F.col("net_revenue").alias("published")).join(
+        silver_sales.select("sales_id", gold.net_revenue().alias("recomputed")), "sales_id", "left"
     )
-    purchasing = layers.fact_purchasing.select("po_line_id", F.col("total_cost").alias("published")).join(
-        layers.silver_purchasing.select("po_line_id", "purch_currency", gold.total_cost().alias("recomputed")),
+    purchasing = fact_purchasing.select("po_line_id", F.col("total_cost").alias("published")).join(
+        silver_purchasing.select("po_line_id", "purch_currency", gold.total_cost().alias("recomputed")),
         "po_line_id",
         "left",
     )
@@ -115,4 +108,11 @@ def reconcile_measures(layers: Layers) -> DataFrame:
 
 
 def revenue_and_cost_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile_measures(Layers(spark, tables_dir))
+    wh = published_warehouse(spark, tables_dir)
+    read = spark.read.parquet
+    return reconcile_measures(
+        read(wh.gold_path("fact_sales")),
+        read(wh.silver_path("silver_sales")),
+        read(wh.gold_path("fact_purchasing")),
+        read(wh.silver_path("silver_purchasing")),
+    )

@@ -14,104 +14,106 @@ from stockyard.marts import approx, demand, history, inventory, market, sales
 from stockyard.operators import staging
 from stockyard.operators.landing import feed_envelope, list_deliveries
 from stockyard.plans.layers import Layers
+from stockyard.plans.published import published_tables
 from stockyard.sources.feeds import SALES
 
 
 # inventory
 def negative_stock_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.negative_stock_spells(Layers(spark, tables_dir).fact_daily_stock)
+    return inventory.negative_stock_spells(published_tables(spark, tables_dir)["fact_daily_stock"])
 
 
 def stock_series_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.stock_series_gap_fill(Layers(spark, tables_dir).fact_daily_stock)
+    return inventory.stock_series_gap_fill(published_tables(spark, tables_dir)["fact_daily_stock"])
 
 
 def days_of_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return inventory.days_of_supply(lay.fact_daily_stock, lay.fact_sales)
+    pub = published_tables(spark, tables_dir)
+    return inventory.days_of_supply(pub["fact_daily_stock"], pub["fact_sales"])
 
 
 def holding_cost_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return inventory.holding_cost_by_category_month(lay.fact_daily_stock, lay.dim_product)
+    pub = published_tables(spark, tables_dir)
+    return inventory.holding_cost_by_category_month(pub["fact_daily_stock"], pub["dim_product"])
 
 
 def inbound_outbound_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return inventory.inbound_outbound_balance(lay.fact_purchasing, lay.fact_sales)
+    pub = published_tables(spark, tables_dir)
+    return inventory.inbound_outbound_balance(pub["fact_purchasing"], pub["fact_sales"])
 
 
 def safety_stock_reorder_point(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return inventory.safety_stock_reorder_point(lay.fact_sales, lay.fact_purchasing)
+    pub = published_tables(spark, tables_dir)
+    return inventory.safety_stock_reorder_point(pub["fact_sales"], pub["fact_purchasing"])
 
 
 def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return inventory.stockout_days(lay.fact_daily_stock, lay.fact_sales)
+    pub = published_tables(spark, tables_dir)
+    return inventory.stockout_days(pub["fact_daily_stock"], pub["fact_sales"])
 
 
 def stock_turnover_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return inventory.stock_turnover_by_category(lay.fact_daily_stock, lay.fact_sales, lay.dim_product)
+    pub = published_tables(spark, tables_dir)
+    return inventory.stock_turnover_by_category(pub["fact_daily_stock"], pub["fact_sales"], pub["dim_product"])
 
 
 # sales and purchasing
 def monthly_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.monthly_revenue_by_product(Layers(spark, tables_dir).fact_sales)
+    return sales.monthly_revenue_by_product(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def category_revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return sales.category_revenue_by_currency(lay.fact_sales, lay.dim_product)
+    pub = published_tables(spark, tables_dir)
+    return sales.category_revenue_by_currency(pub["fact_sales"], pub["dim_product"])
 
 
 def channel_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.channel_mix_monthly(Layers(spark, tables_dir).fact_sales)
+    return sales.channel_mix_monthly(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def customer_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.customer_purchase_summary(Layers(spark, tables_dir).fact_sales)
+    return sales.customer_purchase_summary(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return sales.top_products_per_category(lay.fact_sales, lay.dim_product)
+    pub = published_tables(spark, tables_dir)
+    return sales.top_products_per_category(pub["fact_sales"], pub["dim_product"])
 
 
 def supplier_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.supplier_lead_time(Layers(spark, tables_dir).fact_purchasing)
+    return sales.supplier_lead_time(published_tables(spark, tables_dir)["fact_purchasing"])
 
 
 def supplier_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.supplier_fill_rate(Layers(spark, tables_dir).fact_purchasing)
+    return sales.supplier_fill_rate(published_tables(spark, tables_dir)["fact_purchasing"])
 
 
 def rolling_7day_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.rolling_7day_sales(Layers(spark, tables_dir).fact_sales)
+    return sales.rolling_7day_sales(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def gross_margin_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return sales.gross_margin_by_product(lay.fact_sales, lay.dim_product)
+    pub = published_tables(spark, tables_dir)
+    return sales.gross_margin_by_product(pub["fact_sales"], pub["dim_product"])
 
 
 def abc_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.abc_classification(Layers(spark, tables_dir).fact_sales)
+    return sales.abc_classification(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def daily_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.daily_line_anomalies(Layers(spark, tables_dir).fact_sales)
+    return sales.daily_line_anomalies(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def sales_sample_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.sample_lines(Layers(spark, tables_dir).fact_sales)
+    return sales.sample_lines(published_tables(spark, tables_dir)["fact_sales"])
 
 
 # market
 def topic_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
     lay = Layers(spark, tables_dir)
-    return market.topic_engagement_summary(lay.topics, lay.fact_youtube_videos, lay.fact_youtube_comments)
+    return market.topic_engagement_summary(lay.topics, pub["fact_youtube_videos"], pub["fact_youtube_comments"])
 
 
 def video_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,11 +126,11 @@ def comment_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_videos_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.top_videos_per_topic(Layers(spark, tables_dir).fact_youtube_videos)
+    return market.top_videos_per_topic(published_tables(spark, tables_dir)["fact_youtube_videos"])
 
 
 def channel_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.channel_leaderboard(Layers(spark, tables_dir).fact_youtube_videos)
+    return market.channel_leaderboard(published_tables(spark, tables_dir)["fact_youtube_videos"])
 
 
 def topic_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,15 +138,15 @@ def topic_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def comment_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.comment_word_frequency(Layers(spark, tables_dir).fact_youtube_comments)
+    return market.comment_word_frequency(published_tables(spark, tables_dir)["fact_youtube_comments"])
 
 
 def duplicate_comment_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.duplicate_comment_texts(Layers(spark, tables_dir).fact_youtube_comments)
+    return market.duplicate_comment_texts(published_tables(spark, tables_dir)["fact_youtube_comments"])
 
 
 def comment_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.comment_activity_daily(Layers(spark, tables_dir).fact_youtube_comments)
+    return market.comment_activity_daily(published_tables(spark, tables_dir)["fact_youtube_comments"])
 
 
 def search_rank_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,30 +174,30 @@ def delivery_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # demand
 def weekly_demand_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.exponential_smoothing(demand.weekly_demand(Layers(spark, tables_dir).fact_sales))
+    return demand.exponential_smoothing(demand.weekly_demand(published_tables(spark, tables_dir)["fact_sales"]))
 
 
 def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.weekly_demand_forecast(Layers(spark, tables_dir).fact_sales)
+    return demand.weekly_demand_forecast(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def demand_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.demand_profile_clusters(Layers(spark, tables_dir).fact_sales)
+    return demand.demand_profile_clusters(published_tables(spark, tables_dir)["fact_sales"])
 
 
 # sketches and percentiles
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_customers(Layers(spark, tables_dir).fact_sales)
+    return approx.approx_distinct_customers(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lay = Layers(spark, tables_dir)
-    return approx.approx_price_quantiles(lay.fact_sales, lay.dim_product)
+    pub = published_tables(spark, tables_dir)
+    return approx.approx_price_quantiles(pub["fact_sales"], pub["dim_product"])
 
 
 def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.heavy_hitter_products(Layers(spark, tables_dir).fact_sales)
+    return approx.heavy_hitter_products(published_tables(spark, tables_dir)["fact_sales"])
 
 
 def approx_lead_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_lead_time_percentiles(Layers(spark, tables_dir).fact_purchasing)
+    return approx.approx_lead_time_percentiles(published_tables(spark, tables_dir)["fact_purchasing"])
