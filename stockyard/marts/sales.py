@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.marts.approx import value_quantiles
+
 REPORT_DATE = dt.date(2025, 12, 31)
 
 
@@ -257,3 +259,63 @@ def sample_lines(sales: DataFrame, fraction: float = 0.01, seed: int = 42, key:
     buckets = 1_000_000
     u = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(buckets))
     return sales.where(u < F.lit(int(round(fraction * buckets))))
+
+
+OUTLIER_SHARE = 0.25
+
+
+def supplier_price_variance(purchasing: DataFrame, outlier_share: float = OUTLIER_SHARE) -> DataFrame:
+    """Unit-cost spread and drift per product and supplier, with lines far from the pair's median.
+
+    The exact median comes from counts per distinct cost (a running count over
+    the pair's distinct costs), and outlier lines are counted on those same
+    (pair, cost) rows, so a pair holding a large share of all lines is reduced
+    map-side before anything is joined. First and last cost follow order date
+    (ties by line id); lines without an order date are left out of both.
+    """
+    pair = ["product_id", "supplier_id"]
+    lines = purchasing.where(F.col("unit_cost").isNotNull())
+    dated = F.when(F.col("order_date").isNotNull(), F.struct("order_date", "po_line_id", "unit_cost"))
+    spread = lines.groupBy(*pair).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.min("unit_cost").alias("min_cost"),
+        F.max("unit_cost").alias("max_cost"),
+        F.min(dated).alias("first"),
+        F.max(dated).alias("last"),
+    )
+    median = value_quantiles(lines, pair, "unit_cost", (0.5,), ("median_cost",)).drop("n")
+
+    def same_pair(left: DataFrame, right: DataFrame):
+        # NULL supplier ids form their own group, so pairs are matched null-safely.
+        return [left[c].eqNullSafe(right[c]) for c in pair]
+
+    per_cost = lines.groupBy(*pair, "unit_cost").agg(F.count(F.lit(1)).alias("c"))
+    far = F.abs(F.col("unit_cost") - F.col("median_cost")) > F.lit(outlier_share) * F.abs(F.col("median_cost"))
+    outliers = (
+        per_cost.join(median, same_pair(per_cost, median), "inner")
+        .select(*[per_cost[c] for c in pair], "unit_cost", "c", "median_cost")
+        .groupBy(*pair)
+        .agg(F.sum(F.when(far, F.col("c")).otherwise(0)).cast("bigint").alias("n_outliers"))
+    )
+    joined = spread.join(median, same_pair(spread, median), "inner").select(
+        *[spread[c] for c in pair], *[spread[c] for c in spread.columns if c not in pair], "median_cost"
+    )
+    joined = joined.join(outliers, same_pair(joined, outliers), "inner").select(
+        *[joined[c] for c in joined.columns], "n_outliers"
+    )
+    first = F.col("first.unit_cost")
+    last = F.col("last.unit_cost")
+    drift = F.when(first != 0, (last - first).cast("double") / first.cast("double"))
+    return (
+        joined.select(
+            *pair,
+            "n_lines",
+            "min_cost",
+            "median_cost",
+            "max_cost",
+            first.alias("first_cost"),
+            last.alias("last_cost"),
+            drift.alias("drift"),
+            "n_outliers",
+        )
+    )

@@ -84,6 +84,10 @@ def supplier_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.supplier_lead_time(published_tables(spark, tables_dir)["fact_purchasing"])
 
 
+def supplier_price_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.supplier_price_variance(published_tables(spark, tables_dir)["fact_purchasing"])
+
+
 def supplier_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.supplier_fill_rate(published_tables(spark, tables_dir)["fact_purchasing"])
 

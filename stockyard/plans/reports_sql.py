@@ -472,7 +472,37 @@ FROM held FULL OUTER JOIN sold USING (category, currency, month)
 """
 )
 
+SUPPLIER_PRICE_VARIANCE_SQL = with_layers(
+    """
+, lines AS (SELECT * FROM fact_purchasing WHERE unit_cost IS NOT NULL),
+counted AS (SELECT product_id, supplier_id, unit_cost, count(*) AS c FROM lines GROUP BY ALL),
+cum AS (SELECT *, sum(c) OVER (PARTITION BY product_id, supplier_id ORDER BY unit_cost ROWS UNBOUNDED PRECEDING) AS cum,
+               sum(c) OVER (PARTITION BY product_id, supplier_id) AS n FROM counted),
+med AS (SELECT product_id, supplier_id, min(unit_cost) FILTER (WHERE cum >= ceil(0.5 * n)) AS median_cost
+        FROM cum GROUP BY ALL),
+firsts AS (SELECT product_id, supplier_id,
+                  arg_min(unit_cost, ROW(order_date, po_line_id)) FILTER (WHERE order_date IS NOT NULL) AS first_cost,
+                  arg_max(unit_cost, ROW(order_date, po_line_id)) FILTER (WHERE order_date IS NOT NULL) AS last_cost,
+                  CAST(count(*) AS BIGINT) AS n_lines, min(unit_cost) AS min_cost, max(unit_cost) AS max_cost
+           FROM lines GROUP BY ALL),
+outl AS (SELECT c.product_id, c.supplier_id,
+                CAST(sum(CASE WHEN abs(c.unit_cost - m.median_cost) > 0.25 * abs(m.median_cost) THEN c.c ELSE 0 END)
+                     AS BIGINT) AS n_outliers
+         FROM counted c JOIN med m ON c.product_id IS NOT DISTINCT FROM m.product_id
+                                  AND c.supplier_id IS NOT DISTINCT FROM m.supplier_id
+         GROUP BY ALL)
+SELECT f.product_id, f.supplier_id, f.n_lines, f.min_cost, m.median_cost, f.max_cost, f.first_cost, f.last_cost,
+       CASE WHEN f.first_cost <> 0 THEN CAST(f.last_cost - f.first_cost AS DOUBLE) / CAST(f.first_cost AS DOUBLE) END
+           AS drift,
+       o.n_outliers
+FROM firsts f
+JOIN med m ON f.product_id IS NOT DISTINCT FROM m.product_id AND f.supplier_id IS NOT DISTINCT FROM m.supplier_id
+JOIN outl o ON f.product_id IS NOT DISTINCT FROM o.product_id AND f.supplier_id IS NOT DISTINCT FROM o.supplier_id
+"""
+)
+
 REPORTS_SQL = {
+    "supplier_price_variance": SUPPLIER_PRICE_VARIANCE_SQL,
     "stockout_days": STOCKOUT_DAYS_SQL,
     "stock_turnover_by_category": STOCK_TURNOVER_BY_CATEGORY_SQL,
     "negative_stock_spells": NEGATIVE_STOCK_SPELLS_SQL,
