@@ -81,7 +81,7 @@ def heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     per_product = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
     total = sales.count()
     if total == 0:
-        return per_product.select("product_id", "approx_lines", F.lit(0.0).alias("share")).limit(0)
+        return per_product.select("product_id", "approx_lines", F.lit(0.0).alias("share")).where(F.lit(False))
     return per_product.where(F.col("approx_lines") > F.lit(share * total)).select(
         "product_id",
         F.col("approx_lines").cast("bigint"),

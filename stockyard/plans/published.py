@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ INPUT_TABLES = tuple(spec.table for spec in FEEDS.values()) + (
     "comment_responses",
 )
 READY_MARKER = "_PUBLISHED"
+READY_WAIT_SECONDS = 600
 
 _lock = threading.Lock()
 _code_key: str | None = None
@@ -95,14 +97,22 @@ def published_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
         if not _is_ready(spark, root):
             staging_root = f"{root}.build-{uuid.uuid4().hex[:8]}"
             build_warehouse(spark, tables_dir, staging_root)
-            spark.createDataFrame([("ready",)], "state string").coalesce(1).write.mode("overwrite").text(
-                f"{staging_root}/{READY_MARKER}"
-            )
             src, fs = _fs(spark, staging_root)
             dst, _ = _fs(spark, root)
-            # Another process may have finished the same snapshot first; then its copy is used.
-            if not fs.rename(src, dst) and not _is_ready(spark, root):
-                raise RuntimeError(f"could not publish warehouse {root}")
+            if fs.rename(src, dst):
+                # The marker is written only after the move completes (a directory
+                # rename is a copy on object stores), so readers never see a partial copy.
+                spark.createDataFrame([("ready",)], "state string").coalesce(1).write.mode("overwrite").text(
+                    f"{root}/{READY_MARKER}"
+                )
+            else:
+                # Another process is publishing the same snapshot; wait for its marker.
+                for _ in range(READY_WAIT_SECONDS):
+                    if _is_ready(spark, root):
+                        break
+                    time.sleep(1)
+                else:
+                    raise RuntimeError(f"could not publish warehouse {root}")
     return Warehouse(spark, root)
 
 
