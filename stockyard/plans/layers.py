@@ -3,10 +3,10 @@
 ``Layers`` answers "what would the raw, staged, cleaned and published tables
 hold after loading everything in this folder" without writing anything: each
 property is a DataFrame whose plan starts at the delivered tables, so Catalyst
-prunes columns and pushes filters all the way to the Parquet scans. Reports
-that read published tables take these DataFrames in tests and ad-hoc runs; a
-scheduled deployment reads the same tables from the written warehouse instead
-(see ``Warehouse.published``).
+prunes columns and pushes filters all the way to the Parquet scans. Staging
+views, market flattening and version-history reports use these plans; reports
+over the published tables read them from a written warehouse instead
+(``stockyard.plans.published`` or ``Warehouse.published``).
 """
 
 from __future__ import annotations

@@ -1,8 +1,10 @@
 """Report jobs: each takes a session and the folder of delivered tables.
 
-The published tables come from ``Layers`` (one lazy plan from the delivered
-tables), so each report is a single Spark job that Catalyst can prune and
-push down end to end.
+Reports over published tables read them from the warehouse written once per
+snapshot of the folder (``stockyard.plans.published``), so they scan written
+Parquet with pruned columns instead of re-running the cleaning shuffle.
+Reports over every landed version (history, search hits) use the lazy
+``Layers`` plans.
 """
 
 from __future__ import annotations
