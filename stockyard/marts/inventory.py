@@ -246,3 +246,30 @@ def stock_turnover_by_category(stock: DataFrame, sales: DataFrame, products: Dat
         F.coalesce("stock_days", F.lit(0)).cast("bigint").alias("stock_days"),
         turnover.alias("turnover"),
     )
+
+
+def reorder_alerts(stock: DataFrame, sales: DataFrame, purchasing: DataFrame) -> DataFrame:
+    """Products whose stock on their latest reported day is below the reorder point.
+
+    The latest report per product is one aggregate (the greatest (day, stock)
+    pair), joined to the safety-stock figures; ``shortfall`` is the reorder
+    point minus stock on hand, ``days_of_supply`` the stock over mean daily demand.
+    """
+    latest = (
+        stock.where(F.col("date_day").isNotNull() & F.col("on_hand_qty").isNotNull())
+        .groupBy("product_id")
+        .agg(F.max(F.struct("date_day", "on_hand_qty")).alias("r"))
+        .select("product_id", F.col("r.date_day").alias("last_day"), F.col("r.on_hand_qty").alias("on_hand_qty"))
+    )
+    policy = safety_stock_reorder_point(sales, purchasing)
+    both = latest.join(policy, "product_id", "inner")
+    supply = F.when(F.col("mean_daily") > 0, F.col("on_hand_qty").cast("double") / F.col("mean_daily"))
+    return both.where(F.col("on_hand_qty") < F.col("reorder_point")).select(
+        "product_id",
+        "last_day",
+        "on_hand_qty",
+        "safety_stock",
+        "reorder_point",
+        (F.col("reorder_point") - F.col("on_hand_qty")).alias("shortfall"),
+        supply.alias("days_of_supply"),
+    )

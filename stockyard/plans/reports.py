@@ -49,6 +49,11 @@ def safety_stock_reorder_point(spark: SparkSession, tables_dir: str) -> DataFram
     return inventory.safety_stock_reorder_point(pub["fact_sales"], pub["fact_purchasing"])
 
 
+def reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return inventory.reorder_alerts(pub["fact_daily_stock"], pub["fact_sales"], pub["fact_purchasing"])
+
+
 def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub = published_tables(spark, tables_dir)
     return inventory.stockout_days(pub["fact_daily_stock"], pub["fact_sales"])

@@ -501,7 +501,33 @@ JOIN outl o ON f.product_id IS NOT DISTINCT FROM o.product_id AND f.supplier_id
 """
 )
 
+REORDER_ALERTS_SQL = with_layers(
+    """
+, days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS d),
+prods AS (SELECT DISTINCT product_id FROM fact_sales),
+daily AS (SELECT product_id, order_date AS d, sum(qty) AS q FROM fact_sales
+          WHERE order_date IS NOT NULL AND qty IS NOT NULL GROUP BY ALL),
+series AS (SELECT p.product_id, coalesce(daily.q, 0) AS q FROM prods p CROSS JOIN days
+           LEFT JOIN daily ON daily.product_id = p.product_id AND daily.d = days.d),
+demand AS (SELECT product_id, avg(q) AS mean_daily, stddev_pop(q) AS sd_daily FROM series GROUP BY product_id),
+lead AS (SELECT product_id, avg(CAST(receipt_date - order_date AS DOUBLE)) AS lead_days FROM fact_purchasing
+         WHERE receipt_date IS NOT NULL AND order_date IS NOT NULL GROUP BY product_id),
+policy AS (SELECT product_id, mean_daily, 1.65 * sd_daily * sqrt(greatest(lead_days, 0)) AS safety_stock,
+                  mean_daily * greatest(lead_days, 0) + 1.65 * sd_daily * sqrt(greatest(lead_days, 0)) AS reorder_point
+           FROM demand JOIN lead USING (product_id)),
+latest AS (SELECT product_id, arg_max(date_day, date_day) AS last_day, arg_max(on_hand_qty, ROW(date_day, on_hand_qty))
+                  AS on_hand_qty
+           FROM fact_daily_stock WHERE date_day IS NOT NULL AND on_hand_qty IS NOT NULL GROUP BY product_id)
+SELECT l.product_id, l.last_day, l.on_hand_qty, p.safety_stock, p.reorder_point,
+       p.reorder_point - l.on_hand_qty AS shortfall,
+       CASE WHEN p.mean_daily > 0 THEN l.on_hand_qty / p.mean_daily END AS days_of_supply
+FROM latest l JOIN policy p USING (product_id)
+WHERE l.on_hand_qty < p.reorder_point
+"""
+)
+
 REPORTS_SQL = {
+    "reorder_alerts": REORDER_ALERTS_SQL,
     "supplier_price_variance": SUPPLIER_PRICE_VARIANCE_SQL,
     "stockout_days": STOCKOUT_DAYS_SQL,
     "stock_turnover_by_category": STOCK_TURNOVER_BY_CATEGORY_SQL,
