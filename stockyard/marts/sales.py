@@ -319,3 +319,20 @@ def supplier_price_variance(purchasing: DataFrame, outlier_share: float = OUTLIE
             "n_outliers",
         )
     )
+
+
+def open_purchase_orders(purchasing: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Purchase lines not yet received, per supplier and product, with quantity on order and age.
+
+    A line is open while it has no receipt date. Age counts days from the
+    oldest open order date to ``as_of``; lines without an order date are
+    counted but have no age.
+    """
+    open_lines = purchasing.where(F.col("receipt_date").isNull())
+    return open_lines.groupBy("supplier_id", "product_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_open"),
+        F.sum("qty_ordered").cast("bigint").alias("qty_on_order"),
+        F.sum("total_cost").cast("decimal(38,3)").alias("value_on_order"),
+        F.min("order_date").alias("oldest_order"),
+        F.datediff(F.lit(as_of), F.min("order_date")).cast("int").alias("max_age_days"),
+    )

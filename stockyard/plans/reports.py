@@ -91,6 +91,10 @@ def supplier_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.supplier_lead_time(published_tables(spark, tables_dir)["fact_purchasing"])
 
 
+def open_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.open_purchase_orders(published_tables(spark, tables_dir)["fact_purchasing"])
+
+
 def supplier_price_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.supplier_price_variance(published_tables(spark, tables_dir)["fact_purchasing"])
 

@@ -526,7 +526,17 @@ WHERE l.on_hand_qty < p.reorder_point
 """
 )
 
+OPEN_PURCHASE_ORDERS_SQL = with_layers(
+    """
+SELECT supplier_id, product_id, CAST(count(*) AS BIGINT) AS n_open, CAST(sum(qty_ordered) AS BIGINT) AS qty_on_order,
+       CAST(sum(total_cost) AS DECIMAL(38,3)) AS value_on_order, min(order_date) AS oldest_order,
+       CAST(DATE '2025-12-31' - min(order_date) AS INTEGER) AS max_age_days
+FROM fact_purchasing WHERE receipt_date IS NULL GROUP BY supplier_id, product_id
+"""
+)
+
 REPORTS_SQL = {
+    "open_purchase_orders": OPEN_PURCHASE_ORDERS_SQL,
     "reorder_alerts": REORDER_ALERTS_SQL,
     "supplier_price_variance": SUPPLIER_PRICE_VARIANCE_SQL,
     "stockout_days": STOCKOUT_DAYS_SQL,
