@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import decontaminate, mixing
+from stockyard.llm import decontaminate, mixing, similar
 from stockyard.llm.shared import table
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups: each document's group and its number of similar documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return similar.similar_groups(docs).select("doc_id", "class_id", "n_links")
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of each document: its source's size and target, and the words taken."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")

@@ -42,12 +42,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame) -> DataFrame:
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` (stored, few narrow columns) marked for broadcast if its counted rows allow it.
 
-    Beyond ``BROADCAST_ROWS`` the join is left to Spark, which shuffles and splits hot keys.
+    Beyond ``rows`` the join is left to Spark, which shuffles and splits hot keys.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if df.count() <= rows else df
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
