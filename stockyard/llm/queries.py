@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import decontaminate, mixing, similar
+from stockyard.llm import decontaminate, mixing, quality, similar, toxicity
+from stockyard.llm.labelled import held_out
 from stockyard.llm.shared import table
 
 
@@ -15,6 +16,31 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.similar_groups(docs).select("doc_id", "class_id", "n_links")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels that are not held out, with its offending sentences."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, tables_dir, "labels"))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"),
+        "offending",
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels that are not held out."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.train(docs, table(spark, tables_dir, "labels"))
+    return quality.with_quality(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= quality.GOOD).cast("int").alias("predicted"),
+    )
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of each document: its source's size and target, and the words taken."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
