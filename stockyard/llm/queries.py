@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import decontaminate, mixing, quality, similar, toxicity
+from stockyard.llm import chunks, decontaminate, mixing, quality, similar, tokens, topk, toxicity
 from stockyard.llm.labelled import held_out
 from stockyard.llm.shared import table
 
@@ -63,3 +63,25 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors, by inner product, of every hundredth vector."""
+    vectors = topk.whole_vectors(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return topk.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without passages that also stand elsewhere, and the bytes removed."""
+    return chunks.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return tokens.with_token_counts(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 512).alias("over_limit"),
+    )
