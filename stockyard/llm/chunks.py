@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockyard.llm.shared import small_side, stored
 from stockyard.llm.text_bytes import in_slices, text_bytes
 
 #: Bytes that the rolling hash sees, and the least bytes of a chunk.
@@ -35,8 +34,6 @@ REACH = 32
 CUT_BITS = 5
 MAX_CHUNK = 1024
 MIN_SPAN = 100
-#: Documents with spans to remove carry them along, so fewer of them are broadcast.
-BROADCAST_DOCS = 100_000
 
 _GEAR = np.random.default_rng(23).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -153,7 +150,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     )
-    side = small_side(stored(spans.withColumnRenamed("key", "_key")), BROADCAST_DOCS)
-    return docs.join(side, key == F.col("_key"), "left").drop("_key").mapInArrow(
+    spans = spans.withColumnRenamed("key", "_key")
+    return docs.join(spans, key == F.col("_key"), "left").drop("_key").mapInArrow(
         _cut, StructType([*docs.schema.fields]).add("removed_bytes", "long")
     )

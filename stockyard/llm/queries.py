@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import chunks, decontaminate, mixing, quality, similar, tokens, topk, toxicity
+from stockyard.llm import chunks, decontaminate, mixing, quality, similar, templates, tokens, topk, toxicity
 from stockyard.llm.labelled import held_out
 from stockyard.llm.shared import table
 
@@ -41,6 +41,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without lines whose template recurs in other texts."""
+    return templates.without_recurring_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of each document: its source's size and target, and the words taken."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")

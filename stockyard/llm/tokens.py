@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from stockyard.llm.labelled import first_by_hash
 from stockyard.llm.text_bytes import in_slices
 
-#: The table of frequent pre-tokens is counted on this many short documents.
+#: The table of frequent pre-tokens is counted on at most this many documents, long ones left out.
 SAMPLE_ROWS = 2_000
 SAMPLE_TEXT_BYTES = 20_000
 TABLE_ENTRIES = 65_536
@@ -77,7 +78,8 @@ class PieceCounter:
 def frequent_pieces(docs: DataFrame, definition: str) -> dict[str, int]:
     """Token counts of the pre-tokens that are frequent in a bounded random sample of texts."""
     short = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    rows = short.orderBy(F.xxhash64("doc_id", F.lit("pieces"))).limit(SAMPLE_ROWS).select("text").collect()
+    chosen = first_by_hash(docs.select("doc_id"), SAMPLE_ROWS, "pieces").distinct()
+    rows = short.join(F.broadcast(chosen), "doc_id").select("text").collect()
     seen = Counter()
     for row in rows:
         seen.update(_PIECE.findall(row["text"]))

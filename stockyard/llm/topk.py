@@ -160,10 +160,10 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     width = max(width or 1, 1)
     turn = directions(rows, width)
 
-    def in_blocks(some: DataFrame, count: int, size: int) -> DataFrame:
-        order = [F.desc("length"), F.asc("vec_id")]
-        dealt = some.repartitionByRange(max(1, -(-count // size)), *order).sortWithinPartitions(*order)
-        return dealt.mapInArrow(_packed(width, size), _BLOCK)
+    order = [F.desc("length"), F.asc("vec_id")]
+
+    def in_blocks(dealt: DataFrame, size: int) -> DataFrame:
+        return dealt.sortWithinPartitions(*order).mapInArrow(_packed(width, size), _BLOCK)
 
     longest = rows.orderBy(F.desc("length"), "vec_id").limit(HEAD).select("vec_id", "v").collect()
     head_ids = np.array([r["vec_id"] for r in longest], np.int64)
@@ -181,10 +181,11 @@ def nearest(rows: DataFrame, is_query: Column, k: int = K) -> DataFrame:
                     {"reach": [reach], "query_ids": [ids], "queries": [vectors], "least": [search.least.tobytes()]}
                 )
 
-    query_blocks = in_blocks(rows.where(is_query), n_queries, QUERIES).mapInArrow(
+    query_blocks = in_blocks(rows.where(is_query).repartition(-(-n_queries // QUERIES) or 1), QUERIES).mapInArrow(
         with_bounds, "reach double, query_ids binary, queries binary, least binary"
     )
-    pairs = in_blocks(rows, n, VECTORS).join(stored(query_blocks), F.col("longest") * (1 + 1e-9) >= F.col("reach"))
+    vector_blocks = in_blocks(rows.repartitionByRange(-(-n // VECTORS) or 1, *order), VECTORS)
+    pairs = vector_blocks.join(stored(query_blocks), F.col("longest") * (1 + 1e-9) >= F.col("reach"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
