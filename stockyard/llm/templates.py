@@ -49,7 +49,9 @@ def template_keys(line: Column) -> Column:
 
         return F.when(n >= MIN_TOKENS, bind(parts, templates)).otherwise(F.array().cast("array<bigint>"))
 
-    return bind(pieces(F.regexp_replace(line, _FIELD, "<*>"), r"\s+"), keys)
+    # The pattern is slow next to a search for any digit, and most lines have none.
+    masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
+    return bind(pieces(masked, r"\s+"), keys)
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
