@@ -37,8 +37,8 @@ def to_bool(col: Column | str) -> Column:
 
 
 def to_date(col: Column | str) -> Column:
-    """``yyyy-MM-dd`` text to a date."""
-    return _c(col).cast("date")
+    """``yyyy-MM-dd`` text to a date; anything else, such as a bare year, fails."""
+    return F.to_date(_c(col), "yyyy-MM-dd")
 
 
 def to_utc_ntz(col: Column | str) -> Column:
@@ -60,4 +60,4 @@ def is_blank(col: Column | str) -> Column:
 
     Tabs and line breaks are not space separators, so such text is not blank.
     """
-    return _c(col).rlike(r"^\p{Zs}*$")
+    return _c(col).rlike(r"^\p{Zs}*\z")

@@ -101,7 +101,8 @@ def holding_cost_by_category_month(stock: DataFrame, products: DataFrame) -> Dat
         products.select("product_id", "category", "currency", "base_price", "holding_cost_rate"), "product_id", "inner"
     )
     daily = (
-        F.greatest(F.col("on_hand_qty"), F.lit(0)).cast("double")
+        # greatest() skips NULL, but an unreported stock has no cost rather than none.
+        F.when(F.col("on_hand_qty").isNotNull(), F.greatest(F.col("on_hand_qty"), F.lit(0))).cast("double")
         * F.col("base_price").cast("double")
         * F.col("holding_cost_rate").cast("double")
         / 365.0

@@ -4,7 +4,7 @@ A raw record is a fixed seven-column envelope around the delivered row:
 source name, load time, business time, batch id, record key, logical date and
 the row itself as a JSON object. Loading deliveries in ``ingested_at`` order
 and replacing a logical date's slice on every load leaves, for each date, only
-the rows of its last-loaded delivery; ``latest_per_date`` computes that final
+the rows of its last-loaded delivery; ``current_rows`` computes that final
 state directly so a replay of many deliveries writes each kept row once.
 """
 
@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.casts import to_date
@@ -24,13 +24,6 @@ from stockyard.sources.feeds import FeedSpec
 from stockyard.storage.audit import AuditLog
 from stockyard.storage.tables import replace_date_slices
 
-# Delivery lists are small metadata (one row per load); refuse to pull an
-# unexpectedly large one onto the Spark driver.
-MAX_DELIVERIES = 200_000
-# Up to this many kept deliveries become a disjunctive filter that Parquet
-# can push down; beyond it the list is broadcast (its size is known) instead.
-PUSHDOWN_DELIVERIES = 64
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -46,11 +39,8 @@ def list_deliveries(feed: DataFrame) -> list[Delivery]:
         feed.groupBy("batch_id", "logical_date", "ingested_at")
         .count()
         .orderBy("ingested_at", "batch_id", "logical_date")
-        .limit(MAX_DELIVERIES + 1)
         .collect()
     )
-    if len(rows) > MAX_DELIVERIES:
-        raise ValueError(f"more than {MAX_DELIVERIES} deliveries in one load")
     return [Delivery(r.batch_id, r.logical_date, r.ingested_at, int(r["count"])) for r in rows]
 
 
@@ -67,21 +57,17 @@ def select_deliveries(feed: DataFrame, deliveries: Sequence[Delivery]) -> DataFr
     """Rows of ``feed`` that belong to ``deliveries``."""
     if not deliveries:
         return feed.where(F.lit(False))
-    if len(deliveries) <= PUSHDOWN_DELIVERIES:
-        cond: Column | None = None
-        for d in deliveries:
-            one = (
-                (F.col("batch_id") == d.batch_id)
-                & (F.col("logical_date") == d.logical_date)
-                & (F.col("ingested_at") == F.lit(d.ingested_at).cast("timestamp_ntz"))
-            )
-            cond = one if cond is None else (cond | one)
-        return feed.where(cond)
     keys = feed.sparkSession.createDataFrame(
         [(d.batch_id, d.logical_date, d.ingested_at) for d in deliveries],
         "batch_id string, logical_date string, ingested_at timestamp_ntz",
     )
-    return feed.join(F.broadcast(keys), ["batch_id", "logical_date", "ingested_at"], "left_semi")
+    return feed.join(keys, ["batch_id", "logical_date", "ingested_at"], "left_semi")
+
+
+def current_rows(feed: DataFrame, date: str = "logical_date", loaded: str = "ingested_at") -> DataFrame:
+    """Rows of the last-loaded delivery of each logical date, found by one aggregate and a semi-join."""
+    last = feed.groupBy(date).agg(F.max(loaded).alias(loaded))
+    return feed.join(last, [date, loaded], "left_semi")
 
 
 def feed_envelope(feed: DataFrame, spec: FeedSpec, payload_as_json: bool = True) -> DataFrame:
@@ -117,8 +103,7 @@ def feed_envelope(feed: DataFrame, spec: FeedSpec, payload_as_json: bool = True)
 
 def landed_feed(feed: DataFrame, spec: FeedSpec, payload_as_json: bool = True) -> DataFrame:
     """The raw table a replay of every delivery in ``feed`` leaves, without writing it."""
-    kept = latest_per_date(list_deliveries(feed))
-    return feed_envelope(select_deliveries(feed, kept), spec, payload_as_json)
+    return feed_envelope(current_rows(feed), spec, payload_as_json)
 
 
 @dataclass(frozen=True)
@@ -151,12 +136,12 @@ def land_feed(
     start = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     task = f"load_{spec.source_name}"
     try:
-        replace_date_slices(feed_envelope(select_deliveries(feed, kept), spec), bronze_path)
+        replace_date_slices(feed_envelope(current_rows(feed), spec), bronze_path)
     except BaseException as exc:
         if audit is not None:
             end = dt.datetime.now(dt.UTC).replace(tzinfo=None)
             for d in kept:
-                audit.append(d.batch_id, task, start, end, "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
+                audit.append(d.batch_id, task, start, end, "failed", 0, 0, f"{type(exc).__name__}: {exc}")
         raise
     end = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     if audit is not None:

@@ -27,7 +27,6 @@ from stockyard.functions.records import json_payload
 
 SEARCH_LIMIT = 10
 COMMENT_LIMIT = 20
-MAX_RUNS = 200_000
 
 
 def topic_positions(topics: DataFrame) -> DataFrame:
@@ -188,11 +187,8 @@ def market_runs(search: DataFrame) -> list[MarketRun]:
     rows = (
         pairs.join(times, "batch_id")
         .orderBy("run_time", "batch_id", "logical_date")
-        .limit(MAX_RUNS + 1)
         .collect()
     )
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} market runs in one load")
     return [MarketRun(r.batch_id, r.logical_date, r.run_time) for r in rows]
 
 

@@ -239,7 +239,7 @@ class QualityGateFailed(RuntimeError):
     """Raised after the report is written when any check fails."""
 
     def __init__(self, failed: list[tuple[str, str, int]], report: DataFrame | None = None):
-        names = ", ".join(f"{t}.{c}={n}" for t, c, n in failed[:20])
+        names = ", ".join(f"{t}.{c}={n}" for t, c, n in failed)
         super().__init__(f"{len(failed)} quality check(s) failed: {names}")
         self.failed = failed
         self.report = report

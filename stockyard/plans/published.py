@@ -4,9 +4,10 @@ Reports are defined over the published tables, so they read them from a
 written warehouse instead of re-deriving them from the raw feeds each time.
 The warehouse for a folder of delivered tables lives in the cluster's shared
 folder under a key made from the input files (path, size, modification time)
-and the library code. A build writes into a private folder and renames it
-into place when complete, so a half-built warehouse is never read, and a
-changed input or library version gets a new one.
+and the library code. Every build has a folder of its own and marks itself ready
+when complete, so a half-built warehouse is never read, two processes that
+build at once do not disturb each other, and a changed input or library version
+gets a new one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import threading
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,6 @@ INPUT_TABLES = tuple(spec.table for spec in FEEDS.values()) + (
     "comment_responses",
 )
 READY_MARKER = "_PUBLISHED"
-READY_WAIT_SECONDS = 600
 
 _lock = threading.Lock()
 _code_key: str | None = None
@@ -64,14 +63,21 @@ def snapshot_key(spark: SparkSession, tables_dir: str) -> str:
         if not fs.exists(p):
             digest.update(f"{table}:absent".encode())
             continue
-        for status in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
-            digest.update(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}".encode())
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
     return digest.hexdigest()[:24]
 
 
-def _is_ready(spark: SparkSession, root: str) -> bool:
-    p, fs = _fs(spark, f"{root}/{READY_MARKER}")
-    return bool(fs.exists(p))
+def _ready_build(spark: SparkSession, root: str) -> str | None:
+    """The first complete build under ``root``, if any."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    builds = sorted(status.getPath().getName() for status in fs.listStatus(p))
+    return next((f"{root}/{b}" for b in builds if fs.exists(_fs(spark, f"{root}/{b}/{READY_MARKER}")[0])), None)
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehouse:
@@ -94,26 +100,12 @@ def published_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     configure(spark)
     root = f"{shared_dir(spark)}/stockyard/published-{snapshot_key(spark, tables_dir)}"
     with _lock:
-        if not _is_ready(spark, root):
-            staging_root = f"{root}.build-{uuid.uuid4().hex[:8]}"
-            build_warehouse(spark, tables_dir, staging_root)
-            src, fs = _fs(spark, staging_root)
-            dst, _ = _fs(spark, root)
-            if fs.rename(src, dst):
-                # The marker is written only after the move completes (a directory
-                # rename is a copy on object stores), so readers never see a partial copy.
-                spark.createDataFrame([("ready",)], "state string").coalesce(1).write.mode("overwrite").text(
-                    f"{root}/{READY_MARKER}"
-                )
-            else:
-                # Another process is publishing the same snapshot; wait for its marker.
-                for _ in range(READY_WAIT_SECONDS):
-                    if _is_ready(spark, root):
-                        break
-                    time.sleep(1)
-                else:
-                    raise RuntimeError(f"could not publish warehouse {root}")
-    return Warehouse(spark, root)
+        build = _ready_build(spark, root)
+        if build is None:
+            build = f"{root}/{uuid.uuid4().hex[:12]}"
+            build_warehouse(spark, tables_dir, build)
+            spark.createDataFrame([("ready",)], "state string").write.text(f"{build}/{READY_MARKER}")
+    return Warehouse(spark, build)
 
 
 def published_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

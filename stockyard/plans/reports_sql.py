@@ -47,7 +47,7 @@ HOLDING_COST_BY_CATEGORY_MONTH_SQL = with_layers(
     """
 SELECT p.category, CAST(date_trunc('month', s.date_day) AS DATE) AS month, p.currency,
        CAST(count(*) AS BIGINT) AS stock_days,
-       sum(CAST(greatest(s.on_hand_qty, 0) AS DOUBLE) * CAST(p.base_price AS DOUBLE)
+       sum(CAST(CASE WHEN s.on_hand_qty < 0 THEN 0 ELSE s.on_hand_qty END AS DOUBLE) * CAST(p.base_price AS DOUBLE)
            * CAST(p.holding_cost_rate AS DOUBLE) / 365.0) AS holding_cost
 FROM fact_daily_stock s JOIN dim_product p USING (product_id)
 WHERE s.date_day IS NOT NULL

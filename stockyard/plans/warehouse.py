@@ -94,17 +94,17 @@ class Warehouse:
             # A date whose current run produced no rows has nothing to swap in; clear it.
             landed_v = _count_by_batch(self.bronze("youtube_videos").where(F.col("partition_date").isin(dates)))
             landed_c = _count_by_batch(self.bronze("youtube_comments").where(F.col("partition_date").isin(dates)))
-            clear_date_slices(
-                self.spark, self.bronze_path("youtube_videos"), [r.logical_date for r in kept if r.batch_id not in landed_v]
-            )
-            clear_date_slices(
-                self.spark, self.bronze_path("youtube_comments"), [r.logical_date for r in kept if r.batch_id not in landed_c]
-            )
+            # A run may find something on one of its dates and nothing on another.
+            for source in ("youtube_videos", "youtube_comments"):
+                landed = self.bronze(source).select("batch_id", "partition_date").distinct().collect()
+                found = {(r.batch_id, r.partition_date) for r in landed}
+                empty = [r.logical_date for r in kept if (r.batch_id, r.logical_date) not in found]
+                clear_date_slices(self.spark, self.bronze_path(source), empty)
             failed = _count_by_batch(market.error_responses(details, comments))
         except BaseException as exc:
             details.unpersist()
             for r in kept:
-                self.audit.append(r.batch_id, "load_market", start, utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
+                self.audit.append(r.batch_id, "load_market", start, utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}")
             raise
         details.unpersist()
         end = utcnow()

@@ -75,7 +75,7 @@ class AuditLog:
         try:
             yield outcome
         except BaseException as exc:
-            self.append(run_id, task_id, start, utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}"[:4000])
+            self.append(run_id, task_id, start, utcnow(), "failed", 0, 0, f"{type(exc).__name__}: {exc}")
             raise
         self.append(run_id, task_id, start, utcnow(), "success", outcome.processed, outcome.failed)
 

@@ -34,7 +34,8 @@ def running_comment_counts(comments: DataFrame, details: DataFrame) -> DataFrame
     """Per video: distinct comment ids and runs ever landed, and the latest run (streaming-safe)."""
     threads = market.comment_thread_items(comments)
     rows = threads.join(market.video_owners(details).drop("logical_date", "topic_id"), ["batch_id", "video_id"], "inner")
-    return rows.where(F.col("comment_id").isNotNull()).groupBy("video_id").agg(
+    # Sets leave out NULL ids, while a run counts whatever its comments hold.
+    return rows.groupBy("video_id").agg(
         F.collect_set("comment_id").alias("comment_ids"),
         F.collect_set("batch_id").alias("batch_ids"),
         F.max(F.struct("ingested_at", "batch_id")).alias("last"),
@@ -56,7 +57,7 @@ def start_comment_counts(
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         # Complete mode hands over the whole (one row per video) result each time.
-        batch.select(
+        batch.where(F.size("comment_ids") > 0).select(
             "video_id",
             F.size("comment_ids").cast("bigint").alias("n_comments"),
             F.size("batch_ids").cast("bigint").alias("n_runs"),

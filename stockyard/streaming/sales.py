@@ -1,7 +1,6 @@
 """Sales deliveries as a stream: continuous landing, upsert of the cleaned table, daily totals.
 
-Deliveries arrive as files in a landing folder, each delivery whole, in load
-order. A file stream with ``maxFilesPerTrigger`` turns them into micro-batches
+Deliveries arrive in a landing folder, each as one or more files. A file stream with ``maxFilesPerTrigger`` turns them into micro-batches
 and ``foreachBatch`` applies the same idempotent steps the batch jobs use, so
 a micro-batch re-run after a stop rewrites exactly what it wrote before. The
 checkpoint records which files were processed, so a restart neither skips
@@ -15,12 +14,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stockyard.operators import silver, staging
-from stockyard.operators.landing import feed_envelope, land_feed, latest_per_date, list_deliveries, select_deliveries
+from stockyard.operators.landing import (
+    current_rows,
+    feed_envelope,
+    latest_per_date,
+    list_deliveries,
+    select_deliveries,
+)
 from stockyard.session import configure
 from stockyard.sources.feeds import SALES
-from stockyard.storage.audit import AuditLog
+from stockyard.storage.audit import AuditLog, utcnow
+from stockyard.storage.tables import BRONZE_SCHEMA, replace_date_slices
 
 STORE_COLUMNS = ("ingestion_timestamp",) + silver.SALES_COLUMNS
 
@@ -35,6 +42,32 @@ def delivery_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     )
 
 
+def land_arrivals(
+    batch: DataFrame, epoch: int, arrivals_path: str, bronze_path: str, audit: AuditLog | None = None
+) -> None:
+    """Land one micro-batch, which may hold only some files of a delivery.
+
+    Arrived rows are kept per micro-batch. Each logical date that the batch
+    touches gets the rows of its last-loaded delivery from all batches so far,
+    so files of one delivery add up, and a batch run twice changes nothing.
+    """
+    spark, start = batch.sparkSession, utcnow()
+    name = f"{epoch:012d}"
+    feed_envelope(batch, SALES).write.mode("overwrite").partitionBy("partition_date").parquet(
+        f"{arrivals_path}/epoch={name}"
+    )
+    schema = StructType([*BRONZE_SCHEMA.fields, StructField("epoch", StringType())])
+    arrived = spark.read.schema(schema).parquet(arrivals_path).where(F.col("epoch") <= name)
+    touched = arrived.where(F.col("epoch") == name).select("partition_date").distinct()
+    current = current_rows(
+        arrived.join(touched, "partition_date", "left_semi"), "partition_date", "ingestion_timestamp"
+    )
+    replace_date_slices(current, bronze_path)
+    if audit is not None:
+        for d in list_deliveries(batch):
+            audit.append(d.batch_id, f"load_{SALES.source_name}", start, utcnow(), "success", d.rows, 0)
+
+
 def start_landing(
     spark: SparkSession,
     landing_dir: str,
@@ -43,12 +76,16 @@ def start_landing(
     audit_path: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Land each arriving delivery into the raw sales table, replacing its logical date."""
+    """Land arriving files of sales deliveries into the raw sales table.
+
+    The rows that arrived are kept beside the raw table, in ``<bronze_path>_arrivals``.
+    """
     configure(spark)
     audit = AuditLog(spark, audit_path) if audit_path else None
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        land_feed(batch.sparkSession, batch, SALES, bronze_path, audit)
+        if not batch.isEmpty():
+            land_arrivals(batch, epoch_id, f"{bronze_path.rstrip('/')}_arrivals", bronze_path, audit)
 
     writer = delivery_stream(spark, landing_dir).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint_dir
@@ -116,12 +153,6 @@ def _typed(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """The latest version per sales_id over the stored winners and the arriving rows."""
-    both = arriving if current is None else current.unionByName(arriving)
-    return silver.latest_per_key(both, ["sales_id"], silver.SALES_COLUMNS[1:]).select(*STORE_COLUMNS)
-
-
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
     """Signed per-day line and quantity counts of versions that the cleaned table keeps."""
     kept = df.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
