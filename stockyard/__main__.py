@@ -6,7 +6,9 @@
 ``refresh`` (also used for backfills) loads the date's deliveries of every
 feed and its market run, rebuilds the cleaned and published tables, runs the
 quality gate and exits non-zero when the gate fails. ``publish`` loads every
-delivery in the folder and rebuilds, without the gate.
+delivery in the folder and rebuilds, without the gate. With ``--files`` the
+folder holds the CSV and JSON files as received (see ``FileInputs``) instead
+of Parquet tables.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from stockyard.operators.quality import QualityGateFailed
+from stockyard.plans.inputs import FileInputs, Inputs
 from stockyard.plans.published import build_warehouse
-from stockyard.plans.refresh import Inputs, medallion_refresh
+from stockyard.plans.refresh import medallion_refresh
 from stockyard.plans.warehouse import Warehouse
+from stockyard.session import configure
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,13 +37,16 @@ def main(argv: list[str] | None = None) -> int:
     publish = sub.add_parser("publish", help="land every delivery in the folder and rebuild")
     publish.add_argument("--tables", required=True)
     publish.add_argument("--warehouse", required=True)
+    for command in (refresh, publish):
+        command.add_argument("--files", action="store_true", help="the folder holds CSV and JSON files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"stockyard-{args.command}").getOrCreate()
+    source = FileInputs if args.files else Inputs
     if args.command == "publish":
-        build_warehouse(spark, args.tables, args.warehouse)
+        build_warehouse(source(configure(spark), args.tables), args.warehouse)
         return 0
-    inputs = Inputs(spark, args.tables, with_market=not args.without_market)
+    inputs = source(configure(spark), args.tables, with_market=not args.without_market)
     try:
         result = medallion_refresh(inputs, Warehouse(spark, args.warehouse), args.date)
     except QualityGateFailed as failed:

@@ -61,3 +61,8 @@ def is_blank(col: Column | str) -> Column:
     Tabs and line breaks are not space separators, so such text is not blank.
     """
     return _c(col).rlike(r"^\p{Zs}*\z")
+
+
+def currency_code(col: Column | str) -> Column:
+    """A currency as written by hand, without outer spaces and in upper case."""
+    return F.upper(F.trim(_c(col)))

@@ -224,3 +224,37 @@ def demand_profile_clusters(sales: DataFrame, k: int = 4, year: int = 2025, seed
         F.col("total").cast("bigint").alias("total_qty"),
         (peak["wk"] + 1).cast("int").alias("peak_week"),
     )
+
+
+def demand_uplift_after_video(videos: DataFrame, sales: DataFrame, window_days: int = 28) -> DataFrame:
+    """Total sold quantity in the ``window_days`` days before and after each video appeared.
+
+    A comparison of trends, not of causes: videos name no products. Demand is
+    summed per calendar day first, and only days with full windows on both
+    sides within the sales period take part.
+    """
+    dated = sales.where(F.col("order_date").isNotNull())
+    sold = dated.groupBy("order_date").agg(F.sum("qty").alias("qty"))
+    period = sold.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    days = period.where(F.col("first").isNotNull()).select(
+        "first", "last", F.explode(F.sequence("first", "last")).alias("order_date")
+    )
+    # One row per calendar day: one window over all of them stays small.
+    by_day = Window.orderBy("order_date")
+    windows = days.join(sold, "order_date", "left").select(
+        F.col("order_date").alias("publish_date"),
+        "first",
+        "last",
+        F.coalesce(F.sum("qty").over(by_day.rowsBetween(-window_days, -1)), F.lit(0)).alias("qty_before"),
+        F.coalesce(F.sum("qty").over(by_day.rowsBetween(1, window_days)), F.lit(0)).alias("qty_after"),
+    )
+    full = windows.where(
+        (F.date_sub("publish_date", window_days) >= F.col("first"))
+        & (F.date_add("publish_date", window_days) <= F.col("last"))
+    )
+    uplift = F.when(F.col("qty_before") > 0, F.col("qty_after") / F.col("qty_before") - 1)
+    return (
+        videos.select("video_id", "topic_id", F.to_date("published_at").alias("publish_date"))
+        .join(full, "publish_date")
+        .select("video_id", "topic_id", "publish_date", "qty_before", "qty_after", uplift.alias("uplift"))
+    )

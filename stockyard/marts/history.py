@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.operators.gold import net_revenue
 from stockyard.operators.silver import PRODUCT_COLUMNS, SALES_COLUMNS, latest_order
 
 
@@ -103,3 +104,76 @@ def delivery_change_summary(staged_sales: DataFrame) -> DataFrame:
         F.coalesce("n_unchanged", zero).cast("bigint").alias("n_unchanged"),
         F.col("null_keys").cast("bigint"),
     )
+
+
+def sales_change_feed(staged_sales: DataFrame) -> DataFrame:
+    """Rows that each delivery inserts, updates or deletes in the published sales table.
+
+    A delivered version lives from its load until another delivery replaces its
+    logical date. A key's published row can only change at those two moments of
+    its own versions, so each key is followed through them alone: at each one
+    the newest living version wins, as in cleaning, and counts if it has a
+    product. A key has at most one version per delivery.
+    """
+    values = list(SALES_COLUMNS[1:])
+    loads = staged_sales.groupBy("logical_date", "ingestion_timestamp").agg(F.min("batch_id").alias("_by"))
+    following = Window.partitionBy("logical_date").orderBy("ingestion_timestamp")
+    replaced = loads.select(
+        "logical_date",
+        "ingestion_timestamp",
+        F.lead("ingestion_timestamp").over(following).alias("gone_at"),
+        F.lead("_by").over(following).alias("gone_by"),
+    )
+    load = ["logical_date", "ingestion_timestamp", "batch_id"]
+    own = Window.partitionBy("sales_id", *load).orderBy(*latest_order(values))
+    versions = (
+        staged_sales.withColumn("_r", F.row_number().over(own))
+        .where("_r = 1")
+        .join(F.broadcast(replaced), ["logical_date", "ingestion_timestamp"])
+        .groupBy("sales_id")
+        .agg(
+            F.collect_list(
+                F.struct(
+                    F.struct(F.col("ingestion_timestamp").alias("at"), F.col("batch_id").alias("by")).alias("loaded"),
+                    F.struct(F.col("gone_at").alias("at"), F.col("gone_by").alias("by")).alias("gone"),
+                    F.struct(*values).alias("row"),
+                )
+            ).alias("versions")
+        )
+    )
+
+    def published(moment: Column) -> Column:
+        living = F.filter(
+            "versions",
+            lambda v: (v["loaded"]["at"] <= moment["at"])
+            & (v["gone"]["at"].isNull() | (v["gone"]["at"] > moment["at"])),
+        )
+        newest = F.array_max(F.transform(living, lambda v: F.struct(v["loaded"]["at"].alias("at"), v["row"].alias("row"))))
+        return F.transform(F.array(newest), lambda n: F.when(n["row"]["product_id"].isNotNull(), n["row"]))[0]
+
+    moments = F.array_sort(
+        F.array_distinct(
+            F.concat(
+                F.transform("versions", lambda v: v["loaded"]),
+                F.filter(F.transform("versions", lambda v: v["gone"]), lambda m: m["at"].isNotNull()),
+            )
+        )
+    )
+    states = versions.select(
+        "sales_id", F.transform(moments, lambda m: F.struct(m.alias("moment"), published(m).alias("row"))).alias("states")
+    )
+    steps = states.select("sales_id", "states", F.posexplode("states").alias("at", "state")).select(
+        "sales_id",
+        "state.moment",
+        F.col("state.row").alias("after"),
+        F.when(F.col("at") > 0, F.get("states", F.col("at") - 1)["row"]).alias("before"),
+    )
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
+    rows = steps.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.col("moment.by").alias("batch_id"),
+        F.col("moment.at").alias("ingested_at"),
+        change.alias("change"),
+        "sales_id",
+        "after.*",
+    )
+    return rows.withColumn("net_revenue", F.when(F.col("change") != "delete", net_revenue()))

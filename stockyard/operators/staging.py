@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockyard.functions.casts import lenient_bigint, to_bool, to_date, to_dec3, to_int, to_utc_ntz
+from stockyard.functions.casts import currency_code, lenient_bigint, to_bool, to_date, to_dec3, to_int, to_utc_ntz
 from stockyard.functions.nulls import missing_to_null
-from stockyard.sources.feeds import DAILY_STOCK, PRODUCT, PURCHASING, SALES
+from stockyard.sources.feeds import CHARGE, DAILY_STOCK, PRODUCT, PURCHASING, RATE, SALES, SUPPLIER
 
 VIDEO_PAYLOAD = (
     "video_id",
@@ -57,8 +57,10 @@ def _lineage() -> list[Column]:
     return [F.col(c) for c in LINEAGE]
 
 
-def stage_sales(bronze: DataFrame) -> DataFrame:
+def stage_sales(bronze: DataFrame, with_logical_date: bool = False) -> DataFrame:
+    """Typed sales versions; ``with_logical_date`` keeps the date whose slice a version belongs to."""
     df = with_payload(bronze, SALES.columns)
+    dated = [F.col("partition_date").alias("logical_date")] if with_logical_date else []
     return df.select(
         F.col("source_record_id").alias("sales_id"),
         *_lineage(),
@@ -70,6 +72,7 @@ def stage_sales(bronze: DataFrame) -> DataFrame:
         to_dec3(_f("unit_price")).alias("unit_price"),
         to_dec3(_f("discount_rate")).alias("discount_rate"),
         _f("sale_currency").alias("sale_currency"),
+        *dated,
     )
 
 
@@ -120,6 +123,40 @@ def stage_daily_stock(bronze: DataFrame) -> DataFrame:
     )
 
 
+def stage_suppliers(bronze: DataFrame) -> DataFrame:
+    df = with_payload(bronze, SUPPLIER.columns)
+    return df.select(
+        F.col("source_record_id").alias("supplier_id"),
+        *_lineage(),
+        _f("supplier_name").alias("supplier_name"),
+        _f("region").alias("region"),
+        to_int(_f("agreed_lead_days")).alias("agreed_lead_days"),
+    )
+
+
+def stage_charges(bronze: DataFrame) -> DataFrame:
+    df = with_payload(bronze, CHARGE.columns)
+    return df.select(
+        F.col("source_record_id").alias("charge_id"),
+        *_lineage(),
+        _f("po_line_id").alias("po_line_id"),
+        F.lower(F.trim(_f("charge_type"))).alias("charge_type"),
+        to_date(_f("charge_date")).alias("charge_date"),
+        to_dec3(_f("amount")).alias("amount"),
+        _f("charge_currency").alias("charge_currency"),
+    )
+
+
+def stage_rates(bronze: DataFrame) -> DataFrame:
+    df = with_payload(bronze, RATE.columns)
+    return df.select(
+        currency_code(_f("currency")).alias("currency"),
+        *_lineage(),
+        to_date(_f("rate_date")).alias("rate_date"),
+        _f("rate").cast("decimal(18,4)").alias("rate"),
+    )
+
+
 def stage_youtube_videos(bronze: DataFrame) -> DataFrame:
     df = with_payload(bronze, VIDEO_PAYLOAD)
     p = F.col("p")

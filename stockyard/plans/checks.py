@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import gold, quality
 from stockyard.plans.publish import fresh_warehouse
-from stockyard.plans.published import published_tables, published_warehouse, raw_tables
+from stockyard.plans.published import published_tables, raw_tables
 
 
 def all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -108,11 +108,7 @@ def reconcile_measures(
 
 
 def revenue_and_cost_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = published_warehouse(spark, tables_dir)
-    read = spark.read.parquet
+    tables = published_tables(spark, tables_dir)
     return reconcile_measures(
-        read(wh.gold_path("fact_sales")),
-        read(wh.silver_path("silver_sales")),
-        read(wh.gold_path("fact_purchasing")),
-        read(wh.silver_path("silver_purchasing")),
+        tables["fact_sales"], tables["silver_sales"], tables["fact_purchasing"], tables["silver_purchasing"]
     )

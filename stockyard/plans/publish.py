@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockyard.plans import published
+from stockyard.plans.inputs import Inputs
 from stockyard.plans.layers import Layers
 from stockyard.plans.warehouse import Warehouse
 from stockyard.session import configure, new_work_dir
@@ -183,3 +185,18 @@ def fact_youtube_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published non-blank comments with their latest like counts."""
     wh = _market_landed(spark, tables_dir, "fact_youtube_comments")
     return _publish(wh, "silver_youtube_comments", "fact_youtube_comments")
+
+
+def dim_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published supplier master with agreed lead times."""
+    return published.publish_suppliers(fresh_warehouse(spark, "dim_supplier"), Inputs(spark, tables_dir))
+
+
+def dim_exchange_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published euro rates with the period in which each holds."""
+    return published.publish_rates(fresh_warehouse(spark, "dim_exchange_rate"), Inputs(spark, tables_dir))
+
+
+def fact_purchase_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published freight and duty charges with their value in euros."""
+    return published.publish_charges(fresh_warehouse(spark, "fact_purchase_charges"), Inputs(spark, tables_dir))

@@ -16,33 +16,9 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import quality
 from stockyard.operators.landing import Delivery, LoadResult, list_deliveries, select_deliveries
+from stockyard.plans.inputs import Inputs
 from stockyard.plans.warehouse import Warehouse, run_concurrently
-from stockyard.sources import responses
-from stockyard.sources.feeds import FEEDS, FeedSpec, read_feed
-
-
-@dataclass
-class Inputs:
-    """Where a run's deliveries come from: a folder of delivered tables."""
-
-    spark: SparkSession
-    tables_dir: str
-    with_market: bool = True
-
-    def feed(self, spec: FeedSpec) -> DataFrame:
-        return read_feed(self.spark, self.tables_dir, spec)
-
-    def topics(self) -> DataFrame:
-        return responses.read_topics(self.spark, self.tables_dir)
-
-    def search(self) -> DataFrame:
-        return responses.read_search(self.spark, self.tables_dir)
-
-    def videos(self) -> DataFrame:
-        return responses.read_videos(self.spark, self.tables_dir)
-
-    def comments(self) -> DataFrame:
-        return responses.read_comments(self.spark, self.tables_dir)
+from stockyard.sources.feeds import FEEDS, FeedSpec
 
 
 @dataclass

@@ -10,11 +10,10 @@ Reports over every landed version (history, search hits) use the lazy
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockyard.marts import approx, demand, history, inventory, market, sales
+from stockyard.marts import approx, demand, euros, history, inventory, market, replay, sales, sentiment
 from stockyard.operators import staging
-from stockyard.operators.landing import feed_envelope, list_deliveries
+from stockyard.operators.landing import feed_envelope
 from stockyard.plans.layers import Layers
 from stockyard.plans.published import published_tables
 from stockyard.sources.feeds import SALES
@@ -54,6 +53,12 @@ def reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.reorder_alerts(pub["fact_daily_stock"], pub["fact_sales"], pub["fact_purchasing"])
 
 
+def reorder_policy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    points = inventory.safety_stock_reorder_point(pub["fact_sales"], pub["fact_purchasing"])
+    return replay.reorder_policy_backtest(points, inventory.daily_sales_qty(pub["fact_sales"]))
+
+
 def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub = published_tables(spark, tables_dir)
     return inventory.stockout_days(pub["fact_daily_stock"], pub["fact_sales"])
@@ -124,7 +129,39 @@ def sales_sample_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sample_lines(published_tables(spark, tables_dir)["fact_sales"])
 
 
+# across currencies
+def landed_cost_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return euros.landed_cost_by_route(
+        pub["silver_purchasing"], pub["fact_purchase_charges"], pub["dim_exchange_rate"]
+    )
+
+
+def monthly_profit_in_euros(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return euros.monthly_profit_in_euros(pub["fact_sales"], pub["dim_product"], pub["dim_exchange_rate"])
+
+
+def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return euros.supplier_scorecard(pub["silver_purchasing"], pub["dim_supplier"], pub["dim_exchange_rate"])
+
+
+def fifo_cost_of_goods_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return euros.fifo_cost_of_goods_sold(pub["fact_sales"], pub["silver_purchasing"], pub["dim_exchange_rate"])
+
+
 # market
+def demand_uplift_after_video(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return demand.demand_uplift_after_video(pub["fact_youtube_videos"], pub["fact_sales"])
+
+
+def comment_price_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sentiment.weekly_sentiment(published_tables(spark, tables_dir)["fact_youtube_comments"])
+
+
 def topic_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub = published_tables(spark, tables_dir)
     lay = Layers(spark, tables_dir)
@@ -174,17 +211,18 @@ def product_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.product_version_history(Layers(spark, tables_dir).stage_product)
 
 
+def _every_sales_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered sales version, typed, superseded deliveries included."""
+    envelope = feed_envelope(Layers(spark, tables_dir).feed(SALES), SALES, payload_as_json=False)
+    return staging.stage_sales(envelope, with_logical_date=True)
+
+
 def delivery_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered sales version (superseded deliveries included), typed and compared."""
-    lay = Layers(spark, tables_dir)
-    feed = lay.feed(SALES)
-    staged = staging.stage_sales(feed_envelope(feed, SALES, payload_as_json=False))
-    dates = spark.createDataFrame(
-        [(d.batch_id, d.ingested_at, d.logical_date) for d in list_deliveries(feed)],
-        "batch_id string, ingestion_timestamp timestamp_ntz, logical_date string",
-    )
-    staged = staged.join(F.broadcast(dates), ["batch_id", "ingestion_timestamp"], "inner")
-    return history.delivery_change_summary(staged)
+    return history.delivery_change_summary(_every_sales_version(spark, tables_dir))
+
+
+def sales_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.sales_change_feed(_every_sales_version(spark, tables_dir))
 
 
 # demand

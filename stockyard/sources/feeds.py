@@ -1,4 +1,8 @@
-"""The four CSV-style feeds: what they hold and how to read them.
+"""The CSV-style feeds: what they hold and how to read them.
+
+``FEEDS`` are the four operational feeds of the daily refresh. Supplier terms,
+purchase charges and exchange rates come with less urgency and are published
+by jobs of their own.
 
 A feed table carries three delivery columns (``batch_id``, ``logical_date``,
 ``ingested_at``) in front of the feed's own text columns. One delivery is all
@@ -106,6 +110,29 @@ DAILY_STOCK = FeedSpec(
     business_time="date",
 )
 
+SUPPLIER = FeedSpec(
+    source_name="supplier",
+    table="supplier_feed",
+    columns=("supplier_id", "supplier_name", "region", "agreed_lead_days"),
+    key=("supplier_id",),
+)
+
+CHARGE = FeedSpec(
+    source_name="purchase_charge",
+    table="charge_feed",
+    columns=("charge_id", "po_line_id", "charge_type", "charge_date", "amount", "charge_currency"),
+    key=("charge_id",),
+    business_time="charge_date",
+)
+
+RATE = FeedSpec(
+    source_name="exchange_rate",
+    table="rate_feed",
+    columns=("currency", "rate_date", "rate"),
+    key=("currency", "rate_date"),
+    business_time="rate_date",
+)
+
 FEEDS = {spec.source_name: spec for spec in (PRODUCT, PURCHASING, SALES, DAILY_STOCK)}
 
 

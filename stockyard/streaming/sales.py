@@ -146,11 +146,7 @@ MANIFEST_SCHEMA = "logical_date string, batch_id string, ingestion_timestamp tim
 def _typed(batch: DataFrame) -> DataFrame:
     """Typed rows with their delivery (staging casts; strict, so bad values fail the batch)."""
     env = feed_envelope(batch, SALES, payload_as_json=False)
-    staged = staging.stage_sales(env)
-    dates = env.select("batch_id", "ingestion_timestamp", F.col("partition_date").alias("logical_date")).distinct()
-    return staged.join(F.broadcast(dates), ["batch_id", "ingestion_timestamp"]).select(
-        *DELIVERY, *silver.SALES_COLUMNS
-    )
+    return staging.stage_sales(env, with_logical_date=True).select(*DELIVERY, *silver.SALES_COLUMNS)
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:

@@ -14,6 +14,9 @@ ALL_TABLES = (
     "sales_feed",
     "purchasing_feed",
     "stock_feed",
+    "supplier_feed",
+    "charge_feed",
+    "rate_feed",
     "topic_list",
     "search_responses",
     "video_responses",

@@ -11,7 +11,7 @@ from stockyard.functions.casts import is_blank, to_date
 from stockyard.marts.inventory import holding_cost_by_category_month
 from stockyard.marts.market import normalised_text
 from stockyard.session import configure
-from stockyard.sources.csv_feed import csv_scan, write_csv_delivery
+from stockyard.sources.csv_feed import csv_scan, write_csv
 
 
 def test_only_space_separators_are_blank(spark):
@@ -35,7 +35,7 @@ def test_a_bare_year_is_no_date(spark):
 
 def test_csv_keeps_outer_spaces(spark, tmp_path):
     rows = [("  lead", " NA"), ("trail  ", 'say "x"')]
-    write_csv_delivery(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "d"), ["a", "b"])
+    write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "d"))
     found = csv_scan(spark, str(tmp_path / "d"), ["a", "b"]).collect()
     assert sorted(tuple(r) for r in found) == sorted(rows)
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from stockyard.plans import checks, checks_sql, publish, publish_sql, reports, reports_sql, runs
+from stockyard.plans import checks, checks_sql, euros_sql, publish, publish_sql, reports, reports_sql, runs
 
-STATEMENTS = {**publish_sql.PUBLISH_SQL, **checks_sql.CHECKS_SQL, **reports_sql.REPORTS_SQL}
+STATEMENTS = {**publish_sql.PUBLISH_SQL, **checks_sql.CHECKS_SQL, **reports_sql.REPORTS_SQL, **euros_sql.EUROS_SQL}
 JOB_MODULES = (publish, checks, reports, runs)
 
 
