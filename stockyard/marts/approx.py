@@ -1,7 +1,7 @@
 """Sketch-style reports: distinct counts, percentiles and heavy hitters.
 
-Distinct customers use HyperLogLog++ (``approx_count_distinct``), a
-mergeable sketch computed map-side. Percentiles are computed exactly but
+Distinct customers use a HyperLogLog sketch that starts small and is merged
+map-side. Percentiles are computed exactly but
 cheaply: rows are first counted per (group, value), which collapses repeated
 prices or lead times, and the rank of each value then comes from a running
 count over the group's distinct values only.
@@ -14,15 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+from stockyard.marts.ordering import with_running_total
 
+#: Sketches have 2**LOG_BUCKETS buckets at most, for a relative error of about 0.7 percent.
+LOG_BUCKETS = 14
 
-def approx_distinct_customers(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct customers per product and order month (HLL++, relative sd ``rsd``)."""
+
+def approx_distinct_customers(sales: DataFrame) -> DataFrame:
+    """Estimated distinct customers per product and order month."""
     rows = sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     return rows.groupBy("product_id", F.trunc("order_date", "month").alias("order_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", LOG_BUCKETS)).cast("bigint").alias("approx_customers"),
     )
 
 
@@ -57,12 +60,8 @@ def approx_price_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     joined = priced.join(products.select("product_id", "category"), "product_id", "inner")
     counted = joined.groupBy("category", "sale_currency", "unit_price").agg(F.sum("lines").alias("_c"))
     groups = ["category", "sale_currency"]
-    w = Window.partitionBy(*groups).orderBy("unit_price")
-    cum = counted.select(
-        *groups,
-        "unit_price",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(*groups)).alias("_n"),
+    cum = with_running_total(counted, groups, [F.col("unit_price")], "_c").withColumnsRenamed(
+        {"running": "_cum", "total": "_n"}
     )
     aggs = [F.max("_n").cast("bigint").alias("n_lines")]
     for p, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):

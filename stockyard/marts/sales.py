@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.marts.approx import value_quantiles
+from stockyard.marts.ordering import with_running_total
 
 REPORT_DATE = dt.date(2025, 12, 31)
 
@@ -195,8 +196,8 @@ def gross_margin_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
 def abc_classification(sales: DataFrame) -> DataFrame:
     """A/B/C class per product by cumulative share of net revenue within each currency.
 
-    The window runs over one row per product of a currency (after the
-    per-product aggregate), so its size is bounded by the product range.
+    The products of a currency are ranked in ranges of revenue, each in a task
+    of its own.
     """
     rev = (
         sales.where(F.col("sale_currency").isNotNull())
@@ -204,15 +205,13 @@ def abc_classification(sales: DataFrame) -> DataFrame:
         .agg(F.sum("net_revenue").cast("decimal(38,6)").alias("revenue"))
         .where(F.col("revenue") > 0)
     )
-    order = Window.partitionBy("sale_currency").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
-    running = F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("revenue").over(Window.partitionBy("sale_currency"))
-    share = running.cast("double") / total.cast("double")
-    ranked = rev.select(
+    order = [F.col("revenue").desc(), F.col("product_id").asc()]
+    share = F.col("running").cast("double") / F.col("total").cast("double")
+    ranked = with_running_total(rev, ["sale_currency"], order, "revenue").select(
         "sale_currency",
         "product_id",
         "revenue",
-        F.row_number().over(order).cast("int").alias("rank"),
+        F.col("rank").cast("int"),
         share.alias("cum_share"),
     )
     cls = F.when(F.col("cum_share") <= 0.80, "A").when(F.col("cum_share") <= 0.95, "B").otherwise("C")

@@ -62,7 +62,7 @@ def start_comment_counts(
             F.size("comment_ids").cast("bigint").alias("n_comments"),
             F.size("batch_ids").cast("bigint").alias("n_runs"),
             F.col("last.batch_id").alias("last_batch"),
-        ).coalesce(1).write.mode("overwrite").parquet(output_path)
+        ).write.mode("overwrite").parquet(output_path)
 
     writer = (
         counts.writeStream.outputMode("complete")
