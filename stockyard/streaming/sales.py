@@ -1,35 +1,45 @@
 """Sales deliveries as a stream: continuous landing, upsert of the cleaned table, daily totals.
 
-Deliveries arrive in a landing folder, each as one or more files. A file stream with ``maxFilesPerTrigger`` turns them into micro-batches
-and ``foreachBatch`` applies the same idempotent steps the batch jobs use, so
-a micro-batch re-run after a stop rewrites exactly what it wrote before. The
-checkpoint records which files were processed, so a restart neither skips
-nor repeats a delivery.
+Deliveries arrive in a landing folder, each as one or more files. A file stream
+with ``maxFilesPerTrigger`` turns them into micro-batches and ``foreachBatch``
+applies the same idempotent steps the batch jobs use, so a micro-batch re-run
+after a stop rewrites exactly what it wrote before. The checkpoint records
+which files were processed, so a restart neither skips nor repeats a delivery.
+
+The upsert keeps four folders under its root, each with one folder per
+micro-batch (epoch) that is written once and never changed by later ones:
+
+* ``versions``: the typed rows that arrived, by logical date;
+* ``loads``: the logical dates and load times among them;
+* ``changes``: lines that became the latest version of their key (sign 1) or
+  ceased to be it (sign -1);
+* ``totals``: what the changes add to the lines and quantities of each day.
+
+``compact`` folds the changes so far into ``snapshots``, from which later
+micro-batches and readers start.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockyard.operators import silver, staging
-from stockyard.operators.landing import (
-    current_rows,
-    feed_envelope,
-    latest_per_date,
-    list_deliveries,
-    select_deliveries,
-)
+from stockyard.operators.landing import current_rows, feed_envelope, list_deliveries
 from stockyard.session import configure
 from stockyard.sources.feeds import SALES
 from stockyard.storage.audit import AuditLog, utcnow
-from stockyard.storage.tables import BRONZE_SCHEMA, replace_date_slices
+from stockyard.storage.tables import BRONZE_SCHEMA, MAX_RECORDS_PER_FILE, path_exists, replace_date_slices
 
-STORE_COLUMNS = ("ingestion_timestamp",) + silver.SALES_COLUMNS
+DELIVERY = ("logical_date", "ingestion_timestamp")
+_LOAD = "logical_date string, ingestion_timestamp timestamp_ntz"
+_LINE = (
+    f"{_LOAD}, sales_id string, product_id string, customer_id string, channel_id string, order_date date, qty int, "
+    "unit_price decimal(18,3), discount_rate decimal(18,3), sale_currency string"
+)
+_TOTALS = "order_date date, n_lines bigint, total_qty bigint, n_qty bigint"
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -94,146 +104,126 @@ def start_landing(
     return writer.start()
 
 
-@dataclass(frozen=True)
-class UpsertPaths:
-    """Outputs of the upsert stream, one folder per micro-batch (epoch).
+def _epoch_name(epoch: int) -> str:
+    return f"{epoch:012d}"
 
-    * ``log``: typed rows of every delivery that arrived, appended per epoch.
-    * ``manifest``: the current delivery of each logical date (tiny).
-    * ``store``: the latest version per sales_id over the current deliveries.
-    * ``totals``: per-day line counts and quantities of the cleaned table.
-    """
 
-    root: str
+def _write_epoch(df: DataFrame, folder: str, name: str, by: tuple[str, ...] = ()) -> None:
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.partitionBy(*by).parquet(f"{folder}/epoch={name}")
 
-    def log(self, epoch: int | None = None) -> str:
-        return f"{self.root}/version_log" + ("" if epoch is None else f"/epoch={epoch:012d}")
 
-    def manifest(self, epoch: int) -> str:
-        return f"{self.root}/manifest/epoch={epoch:012d}"
+def _read_epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All epochs of a folder with their name as ``epoch``; empty if nothing was written yet."""
+    schema = f"{schema}, epoch string"
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
-    def store(self, epoch: int) -> str:
-        return f"{self.root}/latest_versions/epoch={epoch:012d}"
 
-    def totals(self, epoch: int) -> str:
-        return f"{self.root}/daily_totals/epoch={epoch:012d}"
+def _latest_epoch(spark: SparkSession, folder: str, below: str | None = None) -> str | None:
+    """The name of the newest epoch (before ``below``) under ``folder`` that was written to its end."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/epoch=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    names = [f.getPath().getParent().getName().removeprefix("epoch=") for f in found]
+    return max((n for n in names if below is None or n < below), default=None)
 
 
-def _latest_epoch(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """The newest completed epoch folder under ``root`` (a ``_SUCCESS`` marker is present)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("epoch="):
-            continue
-        epoch = int(name.split("=", 1)[1])
-        if below is not None and epoch >= below:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")) and (best is None or epoch > best):
-            best = epoch
-    return best
-
-
-DELIVERY = ("batch_id", "logical_date", "ingestion_timestamp")
-MANIFEST_SCHEMA = "logical_date string, batch_id string, ingestion_timestamp timestamp_ntz"
-
-
-def _typed(batch: DataFrame) -> DataFrame:
-    """Typed rows with their delivery (staging casts; strict, so bad values fail the batch)."""
-    env = feed_envelope(batch, SALES, payload_as_json=False)
-    return staging.stage_sales(env, with_logical_date=True).select(*DELIVERY, *silver.SALES_COLUMNS)
-
-
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    """Signed per-day line and quantity counts of versions that the cleaned table keeps."""
-    kept = df.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
-    return kept.groupBy("order_date").agg(
-        (F.count(F.lit(1)) * sign).alias("n_lines"),
-        (F.coalesce(F.sum("qty"), F.lit(0)) * sign).cast("bigint").alias("total_qty"),
-        (F.count("qty") * sign).alias("n_qty"),
-    )
+def _changes(spark: SparkSession, root: str, below: str | None = None) -> DataFrame:
+    """The newest snapshot and the changes after it, all from before epoch ``below`` if that is given."""
+    changes = _read_epochs(spark, f"{root}/changes", f"{_LINE}, sign int")
+    if below is not None:
+        changes = changes.where(F.col("epoch") < below)
+    folded = _latest_epoch(spark, f"{root}/snapshots", below)
+    if folded is None:
+        return changes
+    snapshot = _read_epochs(spark, f"{root}/snapshots", f"{_LINE}, sign int").where(F.col("epoch") == folded)
+    return snapshot.unionByName(changes.where(F.col("epoch") > folded))
+
 
+def _latest_versions(changes: DataFrame) -> DataFrame:
+    """The line that each key's last change left in place, if any."""
+    last = Window.partitionBy("sales_id").orderBy(F.desc("epoch"), F.desc("sign"))
+    return changes.withColumn("_rank", F.row_number().over(last)).where("_rank = 1 and sign = 1").drop("_rank")
 
-def _key_semi(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    return df.join(keys, df["sales_id"].eqNullSafe(keys["_k"]), how)
 
+def _of_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose sales_id, which may be NULL, is in ``keys``."""
+    keys = keys.select(F.col("sales_id").alias("_key"))
+    return df.join(keys, F.col("sales_id").eqNullSafe(F.col("_key")), "left_semi")
 
-def upsert_batch(spark: SparkSession, paths: UpsertPaths, batch: DataFrame, epoch: int) -> None:
-    """Merge one micro-batch of deliveries into the cleaned sales store and the daily totals.
 
-    A delivery replaces the earlier delivery of its logical date, so the keys
-    to re-rank are those it carries plus those of the delivery it replaced;
-    their winners are chosen again over the versions of the current
-    deliveries only. Everything is written to this epoch's folders, so
-    re-running an epoch after a stop reproduces it from the previous epoch.
+def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> None:
+    """Merge one micro-batch of deliveries into the latest versions and the daily totals.
+
+    Arrived lines compete with the stored latest version of their key. Older
+    versions are read only when a delivery replaces an earlier one of its
+    logical date, and only for keys that the replaced one had supplied.
     """
-    prev = _latest_epoch(spark, f"{paths.root}/latest_versions", below=epoch)
-    delivered = list_deliveries(batch)
-    kept = latest_per_date(delivered)
-    manifest: dict[str, tuple] = {}
-    if prev is not None:
-        for r in spark.read.schema(MANIFEST_SCHEMA).parquet(paths.manifest(prev)).collect():
-            manifest[r.logical_date] = (r.batch_id, r.ingestion_timestamp)
-    replaced = []
-    for d in kept:
-        old = manifest.get(d.logical_date)
-        if old is not None and old[1] > d.ingested_at:
-            continue  # an older delivery arriving late never replaces a newer one
-        if old is not None and old != (d.batch_id, d.ingested_at):
-            replaced.append((old[0], d.logical_date, old[1]))
-        manifest[d.logical_date] = (d.batch_id, d.ingested_at)
-
-    arriving = _typed(select_deliveries(batch, kept))
-    arriving.write.mode("overwrite").parquet(paths.log(epoch))
-    current_deliveries = spark.createDataFrame(
-        [(k, b, t) for k, (b, t) in sorted(manifest.items())], MANIFEST_SCHEMA
+    name = _epoch_name(epoch)
+    lines = staging.stage_sales(feed_envelope(batch, SALES, payload_as_json=False), with_logical_date=True)
+    _write_epoch(lines.select(*DELIVERY, *silver.SALES_COLUMNS), f"{root}/versions", name, by=("logical_date",))
+    versions = _read_epochs(spark, f"{root}/versions", _LINE).where(F.col("epoch") <= name)
+    arrived = versions.where(F.col("epoch") == name)
+    _write_epoch(arrived.select(*DELIVERY).distinct(), f"{root}/loads", name)
+
+    def last_loads(loads: DataFrame) -> DataFrame:
+        return loads.groupBy("logical_date").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
+
+    loads = _read_epochs(spark, f"{root}/loads", _LOAD).where(F.col("epoch") <= name)
+    current = last_loads(loads)
+    replaced = last_loads(loads.where(F.col("epoch") < name)).join(current, list(DELIVERY), "left_anti")
+
+    changes = _changes(spark, root, below=name)
+    rivals = arrived.join(current, list(DELIVERY), "left_semi")
+    touched = rivals.select("sales_id")
+    if not replaced.isEmpty():
+        bereft = changes.join(replaced, list(DELIVERY), "left_semi").select("sales_id").distinct()
+        live = versions.where(F.col("epoch") < name).join(current, list(DELIVERY), "left_semi")
+        rivals = rivals.unionByName(_of_keys(live, bereft))
+        touched = touched.unionByName(bereft)
+    stored = _latest_versions(_of_keys(changes, touched)).drop("sign")
+    stored = stored.join(replaced.withColumn("_gone", F.lit(True)), list(DELIVERY), "left")
+    rows = rivals.withColumns({"was": F.lit(False), "live": F.lit(True)}).unionByName(
+        stored.withColumns({"was": F.lit(True), "live": F.col("_gone").isNull()}).drop("_gone")
+    )
+    # Among equal versions the stored one stays, so that nothing changes.
+    order = [F.desc("live"), *silver.latest_order(silver.SALES_COLUMNS[1:]), F.desc("was")]
+    first = F.row_number().over(Window.partitionBy("sales_id").orderBy(*order)) == 1
+    changed = (
+        rows.withColumn("wins", first & F.col("live"))
+        .where(F.col("wins") != F.col("was"))
+        .withColumn("sign", F.when(F.col("wins"), 1).otherwise(-1))
     )
-    current_deliveries.coalesce(1).write.mode("overwrite").parquet(paths.manifest(epoch))
-
-    log = spark.read.parquet(paths.log()).where(F.col("epoch") <= epoch).drop("epoch")
-    touched_parts = [spark.read.parquet(paths.log(epoch)).select(F.col("sales_id").alias("_k"))]
-    if replaced:
-        gone = spark.createDataFrame(replaced, "batch_id string, logical_date string, ingestion_timestamp timestamp_ntz")
-        touched_parts.append(log.join(F.broadcast(gone), list(DELIVERY), "left_semi").select(F.col("sales_id").alias("_k")))
-    touched = touched_parts[0] if len(touched_parts) == 1 else touched_parts[0].unionByName(touched_parts[1])
-    touched = touched.distinct()
-    live = log.join(F.broadcast(spark.read.schema(MANIFEST_SCHEMA).parquet(paths.manifest(epoch))), list(DELIVERY), "left_semi")
-    winners = silver.latest_per_key(_key_semi(live, touched), ["sales_id"], silver.SALES_COLUMNS[1:]).select(
-        *STORE_COLUMNS
+    _write_epoch(changed.drop("epoch", "was", "live", "wins"), f"{root}/changes", name)
+
+    written = _read_epochs(spark, f"{root}/changes", f"{_LINE}, sign int").where(F.col("epoch") == name)
+    counted = written.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+    totals = counted.groupBy("order_date").agg(
+        F.sum("sign").alias("n_lines"),
+        F.coalesce(F.sum(F.col("sign").cast("bigint") * F.col("qty")), F.lit(0)).alias("total_qty"),
+        F.coalesce(F.sum(F.when(F.col("qty").isNotNull(), F.col("sign"))), F.lit(0)).alias("n_qty"),
     )
-    current = spark.read.parquet(paths.store(prev)) if prev is not None else None
-    store = winners if current is None else _key_semi(current, touched, "left_anti").unionByName(winners)
-    store.write.mode("overwrite").parquet(paths.store(epoch))
-
-    new_winners = _key_semi(spark.read.parquet(paths.store(epoch)), touched)
-    delta = _contribution(new_winners, 1)
-    if current is not None:
-        delta = delta.unionByName(_contribution(_key_semi(current, touched), -1))
-    prev_totals = _latest_epoch(spark, f"{paths.root}/daily_totals", below=epoch)
-    if prev_totals is not None:
-        delta = delta.unionByName(spark.read.parquet(paths.totals(prev_totals)))
-    totals = delta.groupBy("order_date").agg(
-        F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.sum("total_qty").cast("bigint").alias("total_qty"),
-        F.sum("n_qty").cast("bigint").alias("n_qty"),
-    ).where(F.col("n_lines") != 0)
-    totals.coalesce(1).write.mode("overwrite").parquet(paths.totals(epoch))
+    _write_epoch(totals, f"{root}/totals", name)
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold all changes so far into one snapshot; run it while no upsert is writing.
+
+    Folders that the snapshot makes redundant are left to the storage's retention rules.
+    """
+    name = _latest_epoch(spark, f"{root}/changes")
+    if name is not None:
+        _write_epoch(_latest_versions(_changes(spark, root)).drop("epoch"), f"{root}/snapshots", name)
 
 
 def start_upsert(
     spark: SparkSession, landing_dir: str, output_root: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert each arriving delivery into the cleaned sales store and the daily totals."""
+    """Upsert each arriving delivery into the cleaned sales lines and the daily totals."""
     configure(spark)
-    paths = UpsertPaths(output_root)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(batch.sparkSession, paths, batch, epoch_id)
+        upsert_batch(batch.sparkSession, output_root, batch, epoch_id)
 
     writer = delivery_stream(spark, landing_dir).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_dir
@@ -243,19 +233,15 @@ def start_upsert(
 
 
 def cleaned_sales(spark: SparkSession, output_root: str) -> DataFrame:
-    """The cleaned sales table as of the newest completed micro-batch."""
-    epoch = _latest_epoch(spark, f"{output_root}/latest_versions")
-    if epoch is None:
-        raise FileNotFoundError(f"no completed upsert under {output_root}")
-    store = spark.read.parquet(UpsertPaths(output_root).store(epoch))
-    return store.where(F.col("product_id").isNotNull()).select(*silver.SALES_COLUMNS)
+    """The cleaned sales table after the micro-batches so far."""
+    latest = _latest_versions(_changes(spark, output_root))
+    return latest.where(F.col("product_id").isNotNull()).select(*silver.SALES_COLUMNS)
 
 
 def daily_totals(spark: SparkSession, output_root: str) -> DataFrame:
     """Per-day line counts and quantities of the cleaned table, as maintained by the stream."""
-    epoch = _latest_epoch(spark, f"{output_root}/daily_totals")
-    if epoch is None:
-        raise FileNotFoundError(f"no completed upsert under {output_root}")
-    t = spark.read.parquet(UpsertPaths(output_root).totals(epoch))
-    qty = F.when(F.col("n_qty") > 0, F.col("total_qty")).cast("bigint")
-    return t.select("order_date", F.col("n_lines").cast("bigint"), qty.alias("total_qty"))
+    summed = _read_epochs(spark, f"{output_root}/totals", _TOTALS).groupBy("order_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "total_qty", "n_qty")]
+    )
+    quantity = F.when(F.col("n_qty") > 0, F.col("total_qty"))
+    return summed.where("n_lines != 0").select("order_date", "n_lines", quantity.alias("total_qty"))
