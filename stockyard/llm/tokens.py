@@ -19,6 +19,7 @@ import json
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -35,7 +36,7 @@ SAMPLE_ROWS = 2_000
 SAMPLE_TEXT_BYTES = 20_000
 TABLE_ENTRIES = 65_536
 #: A worker's cache starts again from the table beyond this many entries.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 250_000
 
 #: The split pattern of byte-level BPE, with white space as Unicode defines it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -60,7 +61,8 @@ class PieceCounter:
 
     def lengths(self, texts: list[str]) -> list[int]:
         """The tokenizer's own counts."""
-        return [len(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # One at a time: an encoding holds far more than its length, and a task has one core.
+        return [len(self.tokenizer.encode(text, add_special_tokens=False)) for text in texts]
 
     def counts(self, texts: list[str]) -> list[int]:
         if len(self.known) > CACHE_ENTRIES:
@@ -75,6 +77,15 @@ class PieceCounter:
         ]
 
 
+@lru_cache(maxsize=1)
+def worker_counter(definition: str, table: tuple[tuple[str, int], ...]) -> PieceCounter:
+    """The counter that all tasks of a worker process share, with its cache.
+
+    A tokenizer for each task would add to the memory of a worker that runs many.
+    """
+    return PieceCounter(definition, dict(table))
+
+
 def frequent_pieces(docs: DataFrame, definition: str) -> dict[str, int]:
     """Token counts of the pre-tokens that are frequent in a bounded random sample of texts."""
     short = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
@@ -97,10 +108,10 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | None = None) -> Dat
     with open(path, encoding="utf-8") as file:
         definition = file.read()
     docs = docs.drop("n_tokens")
-    table = frequent_pieces(docs, definition)
+    table = tuple(frequent_pieces(docs, definition).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(definition, table)
+        counter = worker_counter(definition, table)
         for batch in in_slices(batches):
             counts = counter.counts(batch.column("text").fill_null("").to_pylist())
             yield pa.record_batch(
