@@ -10,8 +10,10 @@ stay in one document and are dropped from the others.
 Exact copies of a whole text do not make its lines recur; finding those is the
 work of a document-level join.
 
-Defined cases: null and empty texts stay as they are; lines of fewer than
-``MIN_TOKENS`` tokens have no template; a text may lose all its lines and is
+Lines of fewer than ``MIN_TOKENS`` tokens have no variable fields and recur by
+their exact tokens.
+
+Defined cases: null and empty texts stay as they are; blank lines stay; a text may lose all its lines and is
 then empty; rows repeated with their id are cut alike; an empty table gives an
 empty result.
 """
@@ -30,10 +32,11 @@ MIN_TOKENS = 5
 GENERAL_TOKENS = 12
 
 _FIELD = r"(?<!\S)[^\s\d]*+\d\S*"
+_LONG = rf"^\s*+(\S++\s++){{{MIN_TOKENS - 1}}}\S"
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of the templates that a line belongs to; none for a short line."""
+    """Hashes of the templates that a line belongs to; none for a blank line."""
 
     def keys(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -47,10 +50,12 @@ def template_keys(line: Column) -> Column:
             varied = [F.xxhash64(F.lit(k), *[p[i] for i in range(PARTS + 1) if i != k]) for k in range(1, PARTS + 1)]
             return F.when(n >= GENERAL_TOKENS, F.array(*varied)).otherwise(F.array(F.xxhash64(p)))
 
-        return F.when(n >= MIN_TOKENS, bind(parts, templates)).otherwise(F.array().cast("array<bigint>"))
+        short = F.when(n > 0, F.array(F.xxhash64(tokens))).otherwise(F.array().cast("array<bigint>"))
+        return F.when(n >= MIN_TOKENS, bind(parts, templates)).otherwise(short)
 
     # The pattern is slow next to a search for any digit, and most lines have none.
-    masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
+    fields = line.rlike(r"\d") & line.rlike(_LONG)
+    masked = F.when(fields, F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
     return bind(pieces(masked, r"\s+"), keys)
 
 

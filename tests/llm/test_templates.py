@@ -20,3 +20,12 @@ def test_recurring_templates_stay_in_one_document(spark, prose):
     assert sum("may be copied" in found[i] for i in range(20)) == 1
     assert {i: t for i, t, _ in rows if i >= 50} == {i: t for i, t in found.items() if i >= 50}
     assert templates.without_recurring_lines(df.limit(0)).count() == 0
+
+
+def test_short_lines_recur_by_their_exact_tokens(spark, prose):
+    rows = [(i, f"{prose(30, i)}\nAll rights reserved.\nPage {i}\n\n{prose(30, 50 + i)}") for i in range(6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text for r in templates.without_recurring_lines(df).collect()}
+    assert sum("All rights reserved." in text for text in found.values()) == 1
+    for i, text in rows:
+        assert found[i] in (text, text.replace("All rights reserved.\n", ""))
