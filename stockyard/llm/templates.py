@@ -11,7 +11,9 @@ Exact copies of a whole text do not make its lines recur; finding those is the
 work of a document-level join.
 
 Lines of fewer than ``MIN_TOKENS`` tokens have no variable fields and recur by
-their exact tokens.
+their exact tokens. So do lines that are mostly fields, such as the rows of a
+table of numbers: a template needs ``MIN_WORDS`` constant words, and more words
+than other tokens.
 
 Defined cases: null and empty texts stay as they are; blank lines stay; a text may lose all its lines and is
 then empty; rows repeated with their id are cut alike; an empty table gives an
@@ -30,6 +32,7 @@ LEAD = 3
 PARTS = 4
 MIN_TOKENS = 5
 GENERAL_TOKENS = 12
+MIN_WORDS = 3
 
 _FIELD = r"(?<!\S)[^\s\d]*+\d\S*"
 _LONG = rf"^\s*+(\S++\s++){{{MIN_TOKENS - 1}}}\S"
@@ -53,10 +56,15 @@ def template_keys(line: Column) -> Column:
         short = F.when(n > 0, F.array(F.xxhash64(tokens))).otherwise(F.array().cast("array<bigint>"))
         return F.when(n >= MIN_TOKENS, bind(parts, templates)).otherwise(short)
 
+    def with_fields(tokens: Column) -> Column:
+        words = F.size(F.filter(tokens, lambda t: t.rlike(r"\p{L}")))
+        exact = F.array(F.xxhash64(pieces(line, r"\s+")))
+        return F.when((words >= MIN_WORDS) & (words * 2 > F.size(tokens)), keys(tokens)).otherwise(exact)
+
     # The pattern is slow next to a search for any digit, and most lines have none.
+    masked = pieces(F.regexp_replace(line, _FIELD, "<*>"), r"\s+")
     fields = line.rlike(r"\d") & line.rlike(_LONG)
-    masked = F.when(fields, F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
-    return bind(pieces(masked, r"\s+"), keys)
+    return F.when(fields, bind(masked, with_fields)).otherwise(bind(pieces(line, r"\s+"), keys))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:

@@ -29,3 +29,14 @@ def test_short_lines_recur_by_their_exact_tokens(spark, prose):
     assert sum("All rights reserved." in text for text in found.values()) == 1
     for i, text in rows:
         assert found[i] in (text, text.replace("All rights reserved.\n", ""))
+
+
+def test_rows_of_numbers_recur_by_their_exact_tokens(spark, prose):
+    def row(i: int) -> str:
+        return f"{i} 14 {i + 2} 92 65\n| {i} | 7 | {i + 1} | 5 |\n{i} kg 20{i:02}-01-05 7 cm 8"
+
+    rows = [(i, f"{prose(30, i)}\n{row(i)}\n1 2 3 4 5 6") for i in range(6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text for r in templates.without_recurring_lines(df).collect()}
+    assert all(row(i) in found[i] for i in range(6))
+    assert sum("1 2 3 4 5 6" in text for text in found.values()) == 1
