@@ -40,3 +40,24 @@ def test_rows_of_numbers_recur_by_their_exact_tokens(spark, prose):
     found = {r.doc_id: r.text for r in templates.without_recurring_lines(df).collect()}
     assert all(row(i) in found[i] for i in range(6))
     assert sum("1 2 3 4 5 6" in text for text in found.values()) == 1
+
+
+def test_one_short_field_varies_and_unique_text_stays(spark, prose):
+    def names(i: int) -> str:
+        return f"Written by {prose(1, 300 + i)} for the paper\nAll of this was first told by {prose(2, 400 + i)} in a talk for the friends of the house"
+
+    def long(i: int) -> str:  # the same but for 20 words in its middle
+        return f"{prose(60, 997)} {prose(20, 500 + i)} {prose(60, 996)}"
+
+    rows = [(i, f"{prose(30, i)}\n{names(i)}\n{long(i)}") for i in range(8)]
+    # A line that fits one template with its left neighbour and another with its right one.
+    chain = ["red b c d e f g", "red b c d e f blue", "a b c d e f blue", "a b c green e f blue"]
+    rows += [(20 + i, f"{prose(30, 20 + i)}\n{line}") for i, line in enumerate(chain)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text for r in templates.without_recurring_lines(df).collect()}
+    assert sum("Written by" in text for text in found.values()) == 1
+    assert sum("first told by" in text for text in found.values()) == 1
+    assert all(long(i) in found[i] for i in range(8))
+    left = [line.split() for line in chain if any(line in text.split("\n") for text in found.values())]
+    for line in chain:  # each line stays or leaves one behind that differs in a word
+        assert any(sum(a != b for a, b in zip(line.split(), other, strict=True)) <= 1 for other in left)
