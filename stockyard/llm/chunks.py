@@ -4,8 +4,10 @@ A gear hash rolls over each text's bytes and cuts wherever its top bits are
 zero, so the cuts move with the content: after an insertion the following
 chunks are the same as before. Chunks are compared by a 128-bit digest. A chunk
 found in several texts stays in one of them, and a chunk repeated inside a text
-stays at its first place. Only runs of repeated chunks of at least
-``MIN_SPAN`` bytes are removed, so that chance repeats of a few words stay.
+stays at its first place. A passage seldom begins and ends with a chunk, so each
+run of repeated chunks is extended byte by byte against the kept copy, up to
+whole words. Only passages of at least ``MIN_SPAN`` bytes are removed, so that
+chance repeats of a few words stay.
 
 Chunks joined give the text back exactly; cuts never split a character.
 
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockyard.llm.shared import stored
 from stockyard.llm.text_bytes import in_slices, text_bytes
 
 #: Bytes that the rolling hash sees, and the least bytes of a chunk.
@@ -34,6 +37,8 @@ REACH = 32
 CUT_BITS = 5
 MAX_CHUNK = 1024
 MIN_SPAN = 100
+#: Bytes of the kept copy compared on either side of a run; one chunk in millions is longer.
+FLANK = 512
 
 _GEAR = np.random.default_rng(23).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -69,19 +74,19 @@ def chunk_ends(places: np.ndarray, flat: np.ndarray, start: int, end: int) -> li
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, text) to a row per chunk: key, start, end, digest as two numbers, and whether it repeats in its text."""
+    """(key, text) to a row per chunk: key, start, end, digest as two numbers, and where it first stood in its text, or -1."""
     for batch in in_slices(batches):
         flat, offsets = text_bytes(batch.column("text"))
         data, places = flat.tobytes(), cut_places(flat)
-        keys, starts, stops, digests, again = [], [], [], [], []
+        keys, starts, stops, digests, first = [], [], [], [], []
         for key, start, end in zip(batch.column("key").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             ends = chunk_ends(places, flat, start, end)
-            seen: set[bytes] = set()
+            seen: dict[bytes, int] = {}
             last = start
             for stop in ends:
                 digest = blake2b(data[last:stop], digest_size=16).digest()
-                again.append(digest in seen)
-                seen.add(digest)
+                first.append(seen.get(digest, -1))
+                seen.setdefault(digest, last - start)
                 digests.append(digest)
                 starts.append(last - start)
                 stops.append(stop - start)
@@ -95,36 +100,110 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "end": pa.array(stops, pa.int32()),
                 "high": halves[:, 0].copy(),
                 "low": halves[:, 1].copy(),
-                "again": pa.array(again, pa.bool_()),
+                "first": pa.array(first, pa.int32()),
             }
         )
 
 
-def joined_spans(spans: list[dict], least: int = MIN_SPAN) -> list[tuple[int, int]]:
-    """Neighbouring chunks joined to spans; shorter spans than ``least`` bytes are left out."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, chunks) to two rows per run of neighbouring chunks: where the kept copy's text before and after it is."""
+    for batch in batches:
+        rows = []
+        for key, found in zip(batch.column("key").to_pylist(), batch.column("chunks").to_pylist(), strict=True):
+            runs: list[list[dict]] = []
+            for chunk in sorted(found, key=lambda c: c["start"]):
+                if runs and chunk["start"] <= runs[-1][-1]["end"]:
+                    runs[-1].append(chunk)
+                else:
+                    runs.append([chunk])
+            for run in runs:
+                head, tail = run[0], run[-1]
+                if tail["end"] - head["start"] >= REACH:
+                    span = (key, head["start"], tail["end"])
+                    rows.append((*span, False, head["keeper"], head["place"]))
+                    rows.append((*span, True, tail["keeper"], tail["place"] + tail["end"] - tail["start"]))
+        names = ["key", "start", "end", "after", "keeper", "place"]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int32()]
+        columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+
+def _flanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(keeper, text, asked) to a row per asked place with the bytes before or after it."""
+    for batch in in_slices(batches):
+        keepers, places, afters, flanks = [], [], [], []
+        for keeper, text, asked in zip(*(batch.column(c).to_pylist() for c in ("keeper", "text", "asked")), strict=True):
+            data = text.encode()
+            for ask in asked:
+                place = ask["place"]
+                keepers.append(keeper)
+                places.append(place)
+                afters.append(ask["after"])
+                flanks.append(data[place : place + FLANK] if ask["after"] else data[max(0, place - FLANK) : place])
+        yield pa.record_batch(
+            {
+                "keeper": pa.array(keepers, pa.int64()),
+                "place": pa.array(places, pa.int32()),
+                "after": pa.array(afters, pa.bool_()),
+                "flank": pa.array(flanks, pa.binary()),
+            }
+        )
+
+
+def _alike(a: bytes, b: bytes) -> int:
+    """The number of leading bytes that two strings share."""
+    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def _inside(data: bytes, place: int) -> bool:
+    """Whether a place is inside a character or a word of ASCII letters and digits."""
+    if not 0 < place < len(data):
+        return False
+    return data[place] & 0xC0 == 0x80 or data[place - 1 : place + 1].isalnum()
+
+
+def extended(data: bytes, span: dict) -> tuple[int, int]:
+    """A run's start and end, moved on one side as far as the kept copy's flank agrees, in whole words."""
+    start, end = span["start"], span["end"]
+    if span["after"]:
+        to = end + _alike(data[end : end + FLANK], span["flank"])
+        while to > end and _inside(data, to):
+            to -= 1
+        return start, to
+    to = start - _alike(data[max(0, start - FLANK) : start][::-1], span["flank"][::-1])
+    while to < start and _inside(data, to):
+        to += 1
+    return to, end
+
+
+def joined_spans(spans: list[tuple[int, int]], least: int = MIN_SPAN) -> list[tuple[int, int]]:
+    """Touching spans joined; shorter ones than ``least`` bytes are left out."""
     joined: list[list[int]] = []
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if joined and span["start"] <= joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], span["end"])
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
         else:
-            joined.append([span["start"], span["end"]])
+            joined.append([start, end])
     return [(a, b) for a, b in joined if b - a >= least]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the joined spans from each text and count the removed bytes."""
+    """Remove the extended runs from each text and count the removed bytes."""
     for batch in in_slices(batches):
         texts, removed = [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
-            gone = joined_spans(spans or [])
-            if gone:
+            gone = []
+            if spans:
                 data, last, kept = text.encode(), 0, []
-                for start, end in gone:
+                for start, end in joined_spans([extended(data, span) for span in spans]):
+                    if start and end < len(data) and data[start : start + 1].isspace() and data[end - 1 : end].isspace():
+                        end -= 1  # the words on both sides stay apart
+                    gone.append(end - start)
                     kept.append(data[last:start])
                     last = end
                 text = b"".join([*kept, data[last:]]).decode()
             texts.append(text)
-            removed.append(sum(b - a for a, b in gone))
+            removed.append(sum(gone))
         columns = {c: batch.column(c) for c in batch.schema.names if c != "_spans"}
         yield pa.record_batch(columns | {"text": pa.array(texts, pa.string()), "removed_bytes": pa.array(removed, pa.int64())})
 
@@ -134,23 +213,42 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed_bytes")
     key = F.xxhash64("doc_id", "text")
     chunks = docs.select(key.alias("key"), "text").mapInArrow(
-        _chunks, "key long, start int, end int, high long, low long, again boolean"
+        _chunks, "key long, start int, end int, high long, low long, first int"
     )
     repeated = (
-        chunks.where("not again")
+        chunks.where("first < 0")
         .groupBy("high", "low")
-        .agg(F.min("key").alias("keeper"), F.max("key").alias("other"))
+        .agg(F.min("key").alias("keeper"), F.max("key").alias("other"), F.min_by("start", "key").alias("place"))
         .where("keeper != other")
         .drop("other")
     )
     # The chunks are made again rather than stored: they are as large as the texts.
-    spans = (
+    own = F.col("keeper").isNull() | (F.col("key") == F.col("keeper"))
+    found = F.struct(
+        "start",
+        "end",
+        F.when(own, F.col("key")).otherwise(F.col("keeper")).alias("keeper"),
+        F.when(own, F.col("first")).otherwise(F.col("place")).alias("place"),
+    )
+    runs = (
         chunks.join(repeated, ["high", "low"], "left")
-        .where("again or key != keeper")
+        .where("first >= 0 or key != keeper")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+        .agg(F.collect_set(found).alias("chunks"))
+        .mapInArrow(_runs, "key long, start int, end int, after boolean, keeper long, place int")
+    )
+    runs = stored(runs)
+    asked = runs.groupBy("keeper").agg(F.collect_set(F.struct("place", "after")).alias("asked"))
+    flanks = (
+        docs.select(key.alias("keeper"), "text")
+        .join(asked, "keeper")
+        .mapInArrow(_flanks, "keeper long, place int, after boolean, flank binary")
+    )
+    spans = (
+        runs.join(flanks, ["keeper", "place", "after"])
+        .groupBy(F.col("key").alias("_key"))
+        .agg(F.collect_list(F.struct("start", "end", "after", "flank")).alias("_spans"))
     )
-    spans = spans.withColumnRenamed("key", "_key")
     return docs.join(spans, key == F.col("_key"), "left").drop("_key").mapInArrow(
         _cut, StructType([*docs.schema.fields]).add("removed_bytes", "long")
     )

@@ -44,5 +44,21 @@ def test_repeated_passages_stay_once(spark, prose):
 def test_passage_repeated_inside_a_text(spark, prose):
     text = f"{prose(90, 1)} {prose(90, 2)} {prose(90, 1)}"
     found = chunks.without_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
-    assert 200 < found.removed_bytes < len(prose(90, 1))
-    assert found.text.startswith(f"{prose(90, 1)} {prose(90, 2)}")
+    assert found.removed_bytes == len(prose(90, 1))
+    assert found.text == f"{prose(90, 1)} {prose(90, 2)} "
+
+
+def test_passages_shared_by_two_texts_go_whole(spark, prose):
+    rows = []
+    for i in range(60):
+        shared = prose(51, 1000 + i)
+        rows += [(2 * i + k, f"{prose(40, 2000 + 2 * i + k)}\n{shared}\n{prose(40, 3000 + 2 * i + k)}") for k in (0, 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.text for r in chunks.without_repeats(df).collect()}
+    for i in range(60):
+        shared = prose(51, 1000 + i)
+        pair = [2 * i, 2 * i + 1]
+        assert sum(shared in found[k] for k in pair) == 1
+        for k in pair:
+            around = f"{prose(40, 2000 + k)}\n{prose(40, 3000 + k)}"
+            assert found[k] in (rows[k][1], around)
