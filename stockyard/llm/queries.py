@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import chunks, decontaminate, mixing, quality, similar, templates, tokens, topk, toxicity
+from stockyard.llm import chunks, decontaminate, mixing, negatives, quality, similar, templates, tokens, topk, toxicity
 from stockyard.llm.labelled import held_out
 from stockyard.llm.shared import table
 
@@ -90,3 +90,13 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > 512).alias("over_limit"),
     )
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with the label of every seventh moved on by one class.
+
+    The moved labels stand for wrong annotations, which mining has to cope with.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
