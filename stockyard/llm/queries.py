@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import chunks, decontaminate, mixing, negatives, quality, similar, templates, tokens, topk, toxicity
+from stockyard.llm import chunks, decontaminate, minhash, mixing, negatives, quality, similar, templates, tokens, topk, toxicity
 from stockyard.llm.labelled import held_out
 from stockyard.llm.shared import table
 
@@ -100,3 +100,9 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), "embedding")
     return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near duplicates by three-word shingles: each document's component, of which the smallest id is kept."""
+    found = minhash.near_duplicates(table(spark, tables_dir, "documents"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

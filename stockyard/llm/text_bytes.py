@@ -22,6 +22,10 @@ _LETTERS[ord("A") : ord("Z") + 1] = True
 _LETTERS[ord("a") : ord("z") + 1] = True
 _LETTERS[128:] = True
 
+#: The bytes of words that only white space parts.
+BETWEEN_SPACES = np.ones(256, dtype=bool)
+BETWEEN_SPACES[[ord(" "), *range(0x09, 0x0E)]] = False
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -47,12 +51,15 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterat
             yield batch.slice(start, end - start)
 
 
-def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    flat: np.ndarray, offsets: np.ndarray, of_words: np.ndarray = _LETTERS
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word, ASCII case ignored, and the n + 1 offsets of the texts' words.
 
-    A word is a run of letters, digits and bytes outside ASCII.
+    A word is a run of the bytes marked in ``of_words``: letters, digits and
+    bytes outside ASCII if nothing else is said.
     """
-    inside = _LETTERS[flat]
+    inside = of_words[flat]
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
