@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm import chunks, decontaminate, minhash, mixing, negatives, quality, similar, templates, tokens, topk, toxicity
+from stockyard.llm import chunks, decontaminate, divergence, minhash, mixing, negatives, quality, similar, templates, tokens, topk, toxicity
 from stockyard.llm.labelled import held_out
 from stockyard.llm.shared import table
 
@@ -106,3 +106,8 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Near duplicates by three-word shingles: each document's component, of which the smallest id is kept."""
     found = minhash.near_duplicates(table(spark, tables_dir, "documents"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language by their use of terms, and the terms that set each apart."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))

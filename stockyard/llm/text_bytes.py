@@ -39,18 +39,41 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text, whatever the texts' lengths."""
+def in_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, whatever the texts' lengths."""
     for batch in batches:
         if not len(batch):
             continue
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes) // BATCH_BYTES
+        group = np.cumsum(sizes) // size
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
             yield batch.slice(start, end - start)
 
 
+def _word_starts(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the first byte of each run of marked bytes; no run goes on into the next text."""
+    before = np.empty_like(inside)
+    before[:1] = False
+    before[1:] = inside[:-1]
+    before[offsets[:-1][offsets[:-1] < len(inside)]] = False
+    return inside & ~before
+
+
+def words(flat: np.ndarray, offsets: np.ndarray, of_words: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words with ASCII letters in lower case, and the n + 1 offsets of the texts' words.
+
+    A word is a run of the bytes marked in ``of_words``, which holds all or no bytes outside ASCII.
+    """
+    inside = of_words[flat]
+    starts = np.flatnonzero(_word_starts(inside, offsets))
+    place = np.append(np.cumsum(inside)[starts] - 1, inside.sum()).astype(np.int64)
+    buffers = [None, pa.py_buffer(place), pa.py_buffer(_LOWER[flat[inside]])]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), np.searchsorted(starts, offsets)
+
+
 def word_hashes(
     flat: np.ndarray, offsets: np.ndarray, of_words: np.ndarray = _LETTERS
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -60,16 +83,13 @@ def word_hashes(
     bytes outside ASCII if nothing else is said.
     """
     inside = of_words[flat]
-    before = np.empty_like(inside)
-    before[:1] = False
-    before[1:] = inside[:-1]
-    before[offsets[:-1][offsets[:-1] < len(flat)]] = False  # no word runs on into the next text
-    starts = np.flatnonzero(inside & ~before)
+    first = _word_starts(inside, offsets)
+    starts = np.flatnonzero(first)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     # A polynomial in an odd base over the word's bytes, from powers counted within the word.
-    word_of = np.cumsum(inside & ~before) - 1
+    word_of = np.cumsum(first) - 1
     place = np.arange(len(flat)) - starts[np.maximum(word_of, 0)]
     values = mix(_LOWER[flat].astype(np.uint64) + (place.astype(np.uint64) << np.uint64(8)))
     values[~inside] = 0
