@@ -11,10 +11,11 @@ texts that agree on a band share a bucket.
 Texts with equal sets are compared once. A bucket never makes all its pairs: one
 member is its centre and is compared with every other member, which joins
 a group of near copies in as many comparisons as it has members. What remains
-are buckets whose members lie in different components. There further
-centres meet only the members outside the bucket's largest component, with
-many more centres in each round, until every pair that could join two components has
-been compared. Each comparison counts the shingles that both full sets hold.
+are buckets whose members lie in different components. There the members outside
+the largest component are compared with all members of other components, in a large
+bucket by blocks that return one link for two components and never the pairs. So no
+link that could join two components is lost, and only those members cost more than a
+comparison each. Each comparison counts the shingles that both full sets hold.
 
 Defined cases: null, empty and wordless texts have no shingles and are linked
 with nothing; a text of one or two words has one shingle; a repeated row changes
@@ -30,7 +31,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
@@ -43,9 +45,12 @@ PERCENT = 85
 RECALL = 0.9998
 #: Bins in a band. More of them mean fewer false candidates but more bands for the same recall.
 ROWS = 8
-#: Members of a bucket that one task compares with a centre, and centres added for each one before.
+#: Members of a bucket that one task compares with a centre.
 CHUNK = 2_000
-WIDEN = 16
+#: A bucket of more members is compared in blocks, of about so many members and shingles at most.
+FEW = 16
+BLOCK_ROWS = 1_000
+BLOCK_SHINGLES = 500_000
 
 
 def bands_for(percent: int = PERCENT, recall: float = RECALL, rows: int = ROWS) -> int:
@@ -135,6 +140,59 @@ def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return members.join(centres, ["a", "chunk"]).where(alike).select("a", "b")
 
 
+def _joined_roots(percent: int):
+    """A function over a unit's rows (rest, root, n, shingles): the pairs of components that a link joins."""
+
+    def run(unit: pa.Table) -> pa.Table:
+        unit = unit.combine_chunks()
+        rest, root, n = (unit.column(c).to_numpy() for c in ("rest", "root", "n"))
+        owner = np.repeat(np.arange(len(n)), n)
+        flat = pc.list_flatten(unit.column("shingles")).to_numpy()
+        _, column, held = np.unique(flat, return_inverse=True, return_counts=True)
+        owner, column = owner[held[column] > 1], column[held[column] > 1]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1
+        few, many = np.flatnonzero(rest), np.flatnonzero(~rest)
+        common, step = np.zeros((len(few), len(many)), np.float32), max(1, 4_000_000 // len(n))
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+            a, b = np.searchsorted(column, (first, first + step))
+            part = np.zeros((len(n), step), np.float32)
+            part[owner[a:b], column[a:b] - first] = 1
+            common += part[few] @ part[many].T
+        i, j = np.nonzero(common * (100 + percent) >= (n[few, None] + n[many]) * percent)
+        ends = np.unique(np.stack((root[few[i]], root[many[j]]), axis=1), axis=0)
+        ends = ends[ends[:, 0] != ends[:, 1]]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return run
+
+
+def links_in_blocks(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the components that meet in large buckets, named by the components' roots.
+
+    Members outside a bucket's largest component form the one side of a unit, a
+    block of all its members the other.
+    """
+
+    def blocks(members: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(members / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    split = split.withColumn("i_blocks", blocks(F.col("members"), F.col("shingles"))).withColumn(
+        "j_blocks", blocks(F.col("members") - F.col("largest.members"), F.col("shingles") - F.col("largest.shingles"))
+    )
+
+    def side(rows: DataFrame, rest: bool, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("node"), f"{own}_blocks").cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other)
+        return rows.select("bucket", "node", "root", F.lit(rest).alias("rest"), own_block, every).select(
+            "bucket", "i", "j", "node", "root", "rest"
+        )
+
+    units = side(split, False, "i", "j").union(side(split.where("rest"), True, "j", "i"))
+    units = units.join(sets, "node").select("bucket", "i", "j", "rest", "root", "n", "shingles")
+    return stored(units.groupBy("bucket", "i", "j").applyInArrow(_joined_roots(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = RECALL) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest linked id, directly or through others) of each row of ``docs``."""
     bands = bands_for(percent, recall)
@@ -169,24 +227,22 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = REC
         return stored(links(pairs.where("a != b").groupBy("a", "b").agg(chunks), sets, percent))
 
     linked = compared(members.join(shared, "bucket"))
-    centres = 1
-    while True:
-        roots = stored(components(linked))
-        rooted = members.join(small_side(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        most = F.max(F.struct("n", "root")).getField("root").alias("most")
-        split = parts.groupBy("bucket").agg(F.sum("n").alias("members"), F.count("*").alias("parts"), most)
-        open_members = stored(rooted.join(split.where((F.col("parts") > 1) & (F.col("members") > centres)), "bucket"))
-        if open_members.isEmpty():
-            break
-        # Centres follow each other by a hash of their own, the smallest id having been the first.
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node")
-        wanted = open_members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres * WIDEN)
-        wanted = wanted.where(F.col("place") > (centres if centres > 1 else 0))
-        rest = open_members.where("root != most").select("bucket", "node", "n", "root")
-        wanted = wanted.select("bucket", "members", F.struct("node", "n").alias("centre"), F.col("root").alias("centre_root"))
-        linked = stored(linked.union(compared(wanted.join(rest, "bucket").where("root != centre_root"))))
-        centres *= WIDEN
+    rooted = members.join(small_side(stored(components(linked))), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"))
+    split = parts.groupBy("bucket").agg(
+        F.sum("members").alias("members"),
+        F.sum("shingles").alias("shingles"),
+        F.count("*").alias("parts"),
+        F.max(F.struct("members", "shingles", "root")).alias("largest"),
+    )
+    split = stored(rooted.join(split.where("parts > 1"), "bucket").withColumn("rest", F.expr("root != largest.root")))
+
+    few = split.where(F.col("members") <= FEW)
+    rest = few.where("rest").select("bucket", F.struct("node", "n").alias("centre"), F.col("root").alias("centre_root"))
+    few = compared(few.join(rest, "bucket").where("root != centre_root"))
+    linked = linked.union(few).union(links_in_blocks(split.where(F.col("members") > FEW), sets, percent))
+    roots = stored(components(linked))
 
     grouped = classes.join(small_side(roots), "node", "left").where("copies > 1 or root is not null")
     grouped = stored(grouped.select(*digest, F.coalesce("root", "node").alias("root")))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from stockyard.llm import minhash
 
@@ -54,8 +55,10 @@ def test_components_equal_those_of_all_pairs(spark, prose):
     assert found(spark, rows) == plain(rows)
 
 
-def test_a_bucket_takes_further_centres_until_nothing_is_left(spark, prose, monkeypatch):
-    monkeypatch.setattr(minhash, "WIDEN", 5)
+@pytest.mark.parametrize("few", [0, 16, 1000])
+def test_links_between_members_that_the_centre_does_not_resemble(spark, prose, monkeypatch, few):
+    monkeypatch.setattr(minhash, "FEW", few)
+    monkeypatch.setattr(minhash, "BLOCK_ROWS", 9)
     monkeypatch.setattr(minhash, "CHUNK", 5)
     # Each text shares most words with a common one, so buckets hold many texts that are not linked.
     draw, base, rows = random.Random(4), prose(120, 4).split(), []
