@@ -133,10 +133,13 @@ def _blocks(size: int, others: tuple[str, ...] = ()):
 
 
 def _in_blocks(rows: DataFrame, n: int, size: int, others: tuple[str, ...] = ()) -> DataFrame:
-    """``rows`` in blocks of neighbours by label."""
+    """``rows`` in blocks of neighbours by label, about one block to a partition."""
     order = ["label", F.size("v"), "vec_id"]
     run, schema = _blocks(size, others)
-    return rows.repartitionByRange(-(-n // size) or 1, *order).sortWithinPartitions(*order).mapInArrow(run, schema)
+    partitions = -(-n // size) or 1
+    # Every partition of anchors meets every one of candidates in a task, so there must not be more of them.
+    dealt = rows.repartitionByRange(partitions, *order).coalesce(partitions)
+    return dealt.sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], primes: list[int]) -> Iterator[tuple[dict, dict, np.ndarray]]:
