@@ -54,14 +54,12 @@ def latest_per_date(deliveries: Sequence[Delivery]) -> list[Delivery]:
 
 
 def select_deliveries(feed: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Rows of ``feed`` that belong to ``deliveries``."""
-    if not deliveries:
-        return feed.where(F.lit(False))
-    keys = feed.sparkSession.createDataFrame(
-        [(d.batch_id, d.logical_date, d.ingested_at) for d in deliveries],
-        "batch_id string, logical_date string, ingested_at timestamp_ntz",
-    )
-    return feed.join(keys, ["batch_id", "logical_date", "ingested_at"], "left_semi")
+    """Rows of ``feed`` that belong to ``deliveries``, by literal filters that reach the Parquet scan."""
+    belongs = F.lit(False)
+    for d in deliveries:
+        loaded = F.col("ingested_at") == F.lit(d.ingested_at).cast("timestamp_ntz")
+        belongs = belongs | ((F.col("batch_id") == d.batch_id) & (F.col("logical_date") == d.logical_date) & loaded)
+    return feed.where(belongs)
 
 
 def current_rows(feed: DataFrame, date: str = "logical_date", loaded: str = "ingested_at") -> DataFrame:

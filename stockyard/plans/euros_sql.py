@@ -150,7 +150,33 @@ SELECT video_id, topic_id, publish_date, CAST(qb AS BIGINT) AS qty_before, CAST(
   CASE WHEN qb > 0 THEN qa / qb - 1 END AS uplift FROM q"""
 )
 
+COST_AT_SALE_SQL = with_layers(
+    _TERMS
+    + f""", priced AS (SELECT s.*, (SELECT max_by(struct_pack(id := p.po_line_id, day := p.order_date, cost := p.unit_cost,
+        currency := p.purch_currency), (p.order_date, coalesce('1' || p.po_line_id, '0')))
+    FROM silver_purchasing p WHERE p.product_id = s.product_id AND p.order_date <= s.order_date
+      AND p.unit_cost IS NOT NULL) AS l FROM fact_sales s),
+lines AS (SELECT *, l.id AS po_line_id, l.day AS cost_date, l.cost AS unit_cost, l.currency AS purch_currency FROM priced)
+SELECT sales_id, product_id, order_date, po_line_id, cost_date, unit_cost, purch_currency,
+  {_euros('net_revenue', 'sale_currency', 'order_date')} AS revenue_eur,
+  {_euros('qty * unit_cost', 'purch_currency', 'cost_date')} AS cost_eur FROM lines"""
+)
+
+RECEIPT_TIME_SURVIVAL_SQL = with_layers(
+    """
+, t AS (SELECT route_id, receipt_date IS NOT NULL AS received, coalesce(receipt_date,
+    (SELECT max(greatest(order_date, receipt_date)) FROM silver_purchasing)) - order_date AS days
+  FROM silver_purchasing WHERE order_date IS NOT NULL),
+n AS (SELECT route_id, days, count(*) AS n_received, (SELECT count(*) FROM t o
+    WHERE o.route_id IS NOT DISTINCT FROM t.route_id AND o.days >= t.days) AS n_at_risk
+  FROM t WHERE received GROUP BY route_id, days)
+SELECT route_id, CAST(days AS INTEGER) AS days, n_received, n_at_risk,
+  product(1 - n_received / n_at_risk) OVER (PARTITION BY route_id ORDER BY days) AS share_open FROM n"""
+)
+
 EUROS_SQL = {
+    "cost_at_sale": COST_AT_SALE_SQL,
+    "receipt_time_survival": RECEIPT_TIME_SURVIVAL_SQL,
     "dim_supplier": DIM_SUPPLIER_SQL,
     "dim_exchange_rate": DIM_EXCHANGE_RATE_SQL,
     "fact_purchase_charges": FACT_PURCHASE_CHARGES_SQL,

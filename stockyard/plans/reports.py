@@ -11,12 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.marts import approx, demand, euros, history, inventory, market, replay, sales, sentiment
+from stockyard.marts import (
+    approx,
+    costing,
+    demand,
+    drift,
+    euros,
+    history,
+    inventory,
+    market,
+    replay,
+    sales,
+    sentiment,
+    survival,
+)
 from stockyard.operators import staging
 from stockyard.operators.landing import feed_envelope
 from stockyard.plans.layers import Layers
 from stockyard.plans.published import published_tables
-from stockyard.sources.feeds import SALES
+from stockyard.session import configure, new_work_dir
+from stockyard.sources.feeds import FEEDS, SALES, read_feed
 
 
 # inventory
@@ -225,6 +239,15 @@ def sales_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.sales_change_feed(_every_sales_version(spark, tables_dir))
 
 
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries are stored as each feed is read once; the comparison reads nothing else."""
+    configure(spark)
+    folder = new_work_dir(spark, "summaries")
+    for spec in FEEDS.values():
+        drift.delivery_summaries(read_feed(spark, tables_dir, spec), spec.table).write.mode("append").parquet(folder)
+    return drift.delivery_drift(spark.read.parquet(folder))
+
+
 # demand
 def weekly_demand_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.exponential_smoothing(demand.weekly_demand(published_tables(spark, tables_dir)["fact_sales"]))
@@ -254,3 +277,13 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_lead_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_lead_time_percentiles(published_tables(spark, tables_dir)["fact_purchasing"])
+
+
+# costs and orders
+def cost_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return costing.cost_at_sale(pub["fact_sales"], pub["silver_purchasing"], pub["dim_exchange_rate"])
+
+
+def receipt_time_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.receipt_time_survival(published_tables(spark, tables_dir)["silver_purchasing"])
