@@ -1,8 +1,9 @@
 """Substring deduplication with content-defined chunks.
 
-A gear hash rolls over each text's bytes and cuts wherever its top bits are
-zero, so the cuts move with the content: after an insertion the following
-chunks are the same as before. Chunks are compared by a 128-bit digest. A chunk
+A gear hash rolls over each text's bytes, and a cut is made wherever it is larger
+than at any other place nearby. So a cut depends on the bytes around it alone: after an
+insertion the following chunks are the same as before, and two texts that share a
+passage cut it alike. Chunks are compared by a 128-bit digest. A chunk
 found in several texts stays in one of them, and a chunk repeated inside a text
 stays at its first place. A passage seldom begins and ends with a chunk, so each
 run of repeated chunks is extended byte by byte against the kept copy, up to
@@ -19,6 +20,7 @@ added ones are replaced.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -28,38 +30,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockyard.llm.shared import stored
-from stockyard.llm.text_bytes import in_slices, text_bytes
+from stockyard.llm.shared import small_side, stored
+from stockyard.llm.text_bytes import in_slices, mix, text_bytes
 
-#: Bytes that the rolling hash sees, and the least bytes of a chunk.
-REACH = 32
-#: A cut follows every 2**CUT_BITS bytes on average, after the least length.
-CUT_BITS = 5
+#: Bytes that the rolling hash sees.
+REACH = 16
+#: A cut has the largest hash among so many bytes on either side, so chunks have about twice as many.
+NEAR = 30
 MAX_CHUNK = 1024
 MIN_SPAN = 100
-#: Bytes of the kept copy compared on either side of a run; one chunk in millions is longer.
-FLANK = 512
 
 _GEAR = np.random.default_rng(23).integers(0, 2**64, 256, dtype=np.uint64)
 
 
-def cut_places(flat: np.ndarray) -> np.ndarray:
-    """Places at which the content asks for a cut: the hash of the last REACH bytes has zero top bits."""
-    rolled = _GEAR[flat]
+def cut_places(flat: np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
+    """Places at which the content asks for a cut: where the hash of the last REACH bytes is the largest nearby.
+
+    ``offsets`` are the n + 1 offsets of the texts in ``flat``; a text is cut as if it stood alone.
+    """
+    offsets = np.array([0, len(flat)]) if offsets is None else offsets
+    gap = 2 * NEAR
+    at = np.arange(len(flat)) + np.repeat(np.arange(1, len(offsets)) * gap, np.diff(offsets))
+    spaced = np.zeros(len(flat) + len(offsets) * gap, np.uint8)
+    spaced[at] = flat
+    rolled = _GEAR[spaced]
     width = 1
     while width < REACH:  # doubling: the hash over 2w bytes from two hashes over w bytes
         rolled[width:] += rolled[:-width] << np.uint64(width)
         width *= 2
-    asked = rolled >> np.uint64(64 - CUT_BITS) == 0
-    whole = np.ones(len(flat), bool)
-    whole[:-1] = flat[1:] & 0xC0 != 0x80  # the next byte starts a character
-    return np.flatnonzero(asked & whole) + 1
+    rank = np.zeros(len(spaced), np.uint64)
+    # A cut never splits a character, so only places before the start of one take part.
+    whole = at[spaced[at + 1] & 0xC0 != 0x80]
+    rank[whole] = mix(rolled[whole]) | np.uint64(1)
+    # The largest rank among ``width`` places from each one on, by doubling.
+    most, width = rank.copy(), 1
+    while 2 * width <= NEAR:
+        most[:-width] = np.maximum(most[:-width], most[width:])
+        width *= 2
+    before = np.maximum(most[at - NEAR], most[at - width])
+    after = np.maximum(most[at + 1], most[at + 1 + NEAR - width])
+    return np.flatnonzero((rank[at] > before) & (rank[at] >= after)) + 1
 
 
 def chunk_ends(places: np.ndarray, flat: np.ndarray, start: int, end: int) -> list[int]:
     """The ends of the chunks of the text in ``flat[start:end]``."""
     ends, last = [], start
-    inside = places[np.searchsorted(places, start) : np.searchsorted(places, end)].tolist()
+    inside = places[np.searchsorted(places, start, "right") : np.searchsorted(places, end)].tolist()
     for place in [*inside, end]:
         while place - last > MAX_CHUNK:
             forced = last + MAX_CHUNK
@@ -67,7 +83,7 @@ def chunk_ends(places: np.ndarray, flat: np.ndarray, start: int, end: int) -> li
                 forced -= 1
             ends.append(forced)
             last = forced
-        if place - last >= REACH or place == end > last:
+        if place > last:
             ends.append(place)
             last = place
     return ends
@@ -77,7 +93,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, text) to a row per chunk: key, start, end, digest as two numbers, and where it first stood in its text, or -1."""
     for batch in in_slices(batches):
         flat, offsets = text_bytes(batch.column("text"))
-        data, places = flat.tobytes(), cut_places(flat)
+        data, places = flat.tobytes(), cut_places(flat, offsets)
         keys, starts, stops, digests, first = [], [], [], [], []
         for key, start, end in zip(batch.column("key").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             ends = chunk_ends(places, flat, start, end)
@@ -118,7 +134,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     runs.append([chunk])
             for run in runs:
                 head, tail = run[0], run[-1]
-                if tail["end"] - head["start"] >= REACH:
+                if tail["end"] - head["start"] >= NEAR:
                     span = (key, head["start"], tail["end"])
                     rows.append((*span, False, head["keeper"], head["place"]))
                     rows.append((*span, True, tail["keeper"], tail["place"] + tail["end"] - tail["start"]))
@@ -129,17 +145,29 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _flanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(keeper, text, asked) to a row per asked place with the bytes before or after it."""
+    """(keeper, text, asked) to a row per asked place with the bytes before or after it.
+
+    Beyond a run the texts differ in the next chunk or in the bytes that decide about its
+    far end, so two chunks and REACH bytes more hold all that they share.
+    """
     for batch in in_slices(batches):
         keepers, places, afters, flanks = [], [], [], []
-        for keeper, text, asked in zip(*(batch.column(c).to_pylist() for c in ("keeper", "text", "asked")), strict=True):
-            data = text.encode()
+        flat, offsets = text_bytes(batch.column("text"))
+        cuts = cut_places(flat, offsets)
+        rows = zip(batch.column("keeper").to_pylist(), batch.column("asked").to_pylist(), offsets, offsets[1:], strict=False)
+        for keeper, asked, start, end in rows:
+            data = flat[start:end].tobytes()
+            ends = [0] + [stop - start for stop in chunk_ends(cuts, flat, int(start), int(end))]
             for ask in asked:
                 place = ask["place"]
+                at = bisect_left(ends, place)
                 keepers.append(keeper)
                 places.append(place)
                 afters.append(ask["after"])
-                flanks.append(data[place : place + FLANK] if ask["after"] else data[max(0, place - FLANK) : place])
+                if ask["after"]:
+                    flanks.append(data[place : ends[min(at + 2, len(ends) - 1)] + REACH])
+                else:
+                    flanks.append(data[max(0, ends[max(at - 2, 0)] - REACH) : place])
         yield pa.record_batch(
             {
                 "keeper": pa.array(keepers, pa.int64()),
@@ -166,11 +194,11 @@ def extended(data: bytes, span: dict) -> tuple[int, int]:
     """A run's start and end, moved on one side as far as the kept copy's flank agrees, in whole words."""
     start, end = span["start"], span["end"]
     if span["after"]:
-        to = end + _alike(data[end : end + FLANK], span["flank"])
+        to = end + _alike(data[end : end + len(span["flank"])], span["flank"])
         while to > end and _inside(data, to):
             to -= 1
         return start, to
-    to = start - _alike(data[max(0, start - FLANK) : start][::-1], span["flank"][::-1])
+    to = start - _alike(data[max(0, start - len(span["flank"])) : start][::-1], span["flank"][::-1])
     while to < start and _inside(data, to):
         to += 1
     return to, end
@@ -238,9 +266,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .mapInArrow(_runs, "key long, start int, end int, after boolean, keeper long, place int")
     )
     runs = stored(runs)
-    asked = runs.groupBy("keeper").agg(F.collect_set(F.struct("place", "after")).alias("asked"))
+    asked = stored(runs.groupBy("keeper").agg(F.collect_set(F.struct("place", "after")).alias("asked")))
+    # Only texts that lend a passage, and below those that hold one, are shuffled.
     flanks = (
         docs.select(key.alias("keeper"), "text")
+        .join(small_side(asked.select("keeper")), "keeper", "left_semi")
         .join(asked, "keeper")
         .mapInArrow(_flanks, "keeper long, place int, after boolean, flank binary")
     )
@@ -249,6 +279,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("key").alias("_key"))
         .agg(F.collect_list(F.struct("start", "end", "after", "flank")).alias("_spans"))
     )
-    return docs.join(spans, key == F.col("_key"), "left").drop("_key").mapInArrow(
-        _cut, StructType([*docs.schema.fields]).add("removed_bytes", "long")
-    )
+    holders = small_side(stored(runs.select(F.col("key").alias("_key")).distinct()))
+    same = key == F.col("_key")
+    cut = docs.join(holders, same, "left_semi").join(spans, same, "left").drop("_key")
+    cut = cut.mapInArrow(_cut, StructType([*docs.schema.fields]).add("removed_bytes", "long"))
+    return cut.union(docs.join(holders, same, "left_anti").withColumn("removed_bytes", F.lit(0).cast("bigint")))
