@@ -58,31 +58,69 @@ def product_version_history(staged_products: DataFrame) -> DataFrame:
     )
 
 
-def delivery_change_summary(staged_sales: DataFrame) -> DataFrame:
-    """Per delivery, how many of its keys are new, changed or unchanged against earlier deliveries.
-
-    ``staged_sales`` holds every delivered version (superseded deliveries
-    included) with its ``logical_date``. Each delivery's own choice per key is
-    the cleaning winner among its rows; the version current before it is the
-    choice of the latest earlier delivery holding the key (a later load always
-    wins on load time). Windows are per key, so their size is the number of
-    deliveries that carried that key.
+def _versions_per_key(staged_sales: DataFrame) -> DataFrame:
+    """sales_id and versions: what each delivery held for the key, with the moments it was loaded and replaced.
+
+    A delivered version lives from its load until another delivery replaces its
+    logical date. A key has at most one version per delivery.
     """
     values = list(SALES_COLUMNS[1:])
+    loads = staged_sales.groupBy("logical_date", "ingestion_timestamp").agg(F.min("batch_id").alias("_by"))
+    following = Window.partitionBy("logical_date").orderBy("ingestion_timestamp")
+    replaced = loads.select(
+        "logical_date",
+        "ingestion_timestamp",
+        F.lead("ingestion_timestamp").over(following).alias("gone_at"),
+        F.lead("_by").over(following).alias("gone_by"),
+    )
+    load = ["logical_date", "ingestion_timestamp", "batch_id"]
+    own = Window.partitionBy("sales_id", *load).orderBy(*latest_order(values))
+    return (
+        staged_sales.withColumn("_r", F.row_number().over(own))
+        .where("_r = 1")
+        .join(F.broadcast(replaced), ["logical_date", "ingestion_timestamp"])
+        .groupBy("sales_id")
+        .agg(
+            F.collect_list(
+                F.struct(
+                    F.struct(F.col("ingestion_timestamp").alias("at"), F.col("batch_id").alias("by")).alias("loaded"),
+                    "logical_date",
+                    F.struct(F.col("gone_at").alias("at"), F.col("gone_by").alias("by")).alias("gone"),
+                    F.struct(*values).alias("row"),
+                )
+            ).alias("versions")
+        )
+    )
+
+
+def delivery_change_summary(staged_sales: DataFrame) -> DataFrame:
+    """Per delivery, how many of its keys are new, changed or unchanged against the table it was loaded into.
+
+    ``staged_sales`` holds every delivered version (replaced deliveries
+    included) with its ``logical_date``. A rerun still meets the delivery that it
+    replaces; later deliveries no longer do.
+    """
     delivery = ["batch_id", "logical_date", "ingestion_timestamp"]
-    keyed = staged_sales.where(F.col("sales_id").isNotNull())
-    own = Window.partitionBy("sales_id", *delivery).orderBy(*latest_order(values))
-    choice = keyed.withColumn("_r", F.row_number().over(own)).where(F.col("_r") == 1)
-    seq = Window.partitionBy("sales_id").orderBy("ingestion_timestamp", "batch_id", "logical_date")
-    with_prev = choice.select(
-        *delivery,
-        "sales_id",
-        *values,
-        F.row_number().over(seq).alias("_n"),
-        *[F.lag(c).over(seq).alias(f"_prev_{c}") for c in values],
+    versions = _versions_per_key(staged_sales.where(F.col("sales_id").isNotNull()))
+
+    def current(own: Column) -> Column:
+        """The newest version that was in place just before ``own`` was loaded."""
+        at = own["loaded"]["at"]
+        there = F.filter(
+            "versions", lambda v: (v["loaded"]["at"] < at) & (v["gone"]["at"].isNull() | (v["gone"]["at"] >= at))
+        )
+        return F.array_max(F.transform(there, lambda v: F.struct(v["loaded"]["at"].alias("at"), v["row"].alias("row"))))
+
+    compared = versions.select("versions", F.explode("versions").alias("own")).select(
+        F.col("own.loaded.by").alias("batch_id"),
+        F.col("own.logical_date").alias("logical_date"),
+        F.col("own.loaded.at").alias("ingestion_timestamp"),
+        F.col("own.row").alias("row"),
+        current(F.col("own")).alias("before"),
     )
-    status = F.when(F.col("_n") == 1, "new").when(_same(values), "unchanged").otherwise("changed")
-    per_key = with_prev.select(*delivery, status.alias("status")).groupBy(*delivery).agg(
+    same = F.col("before.row").eqNullSafe(F.col("row"))
+    status = F.when(F.col("before").isNull(), "new").when(same, "unchanged").otherwise("changed")
+    per_key = compared.select(*delivery, status.alias("status")).groupBy(*delivery).agg(
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("status") == "new").alias("n_new"),
         F.count_if(F.col("status") == "changed").alias("n_changed"),
@@ -109,38 +147,12 @@ def delivery_change_summary(staged_sales: DataFrame) -> DataFrame:
 def sales_change_feed(staged_sales: DataFrame) -> DataFrame:
     """Rows that each delivery inserts, updates or deletes in the published sales table.
 
-    A delivered version lives from its load until another delivery replaces its
-    logical date. A key's published row can only change at those two moments of
-    its own versions, so each key is followed through them alone: at each one
+    A key's published row can only change when one of its own versions is
+    loaded or replaced, so each key is followed through those moments alone: at each one
     the newest living version wins, as in cleaning, and counts if it has a
-    product. A key has at most one version per delivery.
+    product.
     """
-    values = list(SALES_COLUMNS[1:])
-    loads = staged_sales.groupBy("logical_date", "ingestion_timestamp").agg(F.min("batch_id").alias("_by"))
-    following = Window.partitionBy("logical_date").orderBy("ingestion_timestamp")
-    replaced = loads.select(
-        "logical_date",
-        "ingestion_timestamp",
-        F.lead("ingestion_timestamp").over(following).alias("gone_at"),
-        F.lead("_by").over(following).alias("gone_by"),
-    )
-    load = ["logical_date", "ingestion_timestamp", "batch_id"]
-    own = Window.partitionBy("sales_id", *load).orderBy(*latest_order(values))
-    versions = (
-        staged_sales.withColumn("_r", F.row_number().over(own))
-        .where("_r = 1")
-        .join(F.broadcast(replaced), ["logical_date", "ingestion_timestamp"])
-        .groupBy("sales_id")
-        .agg(
-            F.collect_list(
-                F.struct(
-                    F.struct(F.col("ingestion_timestamp").alias("at"), F.col("batch_id").alias("by")).alias("loaded"),
-                    F.struct(F.col("gone_at").alias("at"), F.col("gone_by").alias("by")).alias("gone"),
-                    F.struct(*values).alias("row"),
-                )
-            ).alias("versions")
-        )
-    )
+    versions = _versions_per_key(staged_sales)
 
     def published(moment: Column) -> Column:
         living = F.filter(

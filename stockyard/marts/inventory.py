@@ -234,7 +234,9 @@ def stock_turnover_by_category(stock: DataFrame, sales: DataFrame, products: Dat
         .groupBy("category", "currency", "month")
         .agg(F.avg(F.col("value").cast("double")).alias("avg_inventory_value"), F.count(F.lit(1)).alias("stock_days"))
     )
-    both = held.join(sold, ["category", "currency", "month"], "full")
+    # Grouped rather than joined, so that a missing category or currency meets itself.
+    both = held.unionByName(sold, allowMissingColumns=True).groupBy("category", "currency", "month")
+    both = both.agg(*[F.max(c).alias(c) for c in ("cogs", "avg_inventory_value", "stock_days")])
     turnover = F.when(
         F.col("avg_inventory_value") > 0, F.col("cogs").cast("double") / F.col("avg_inventory_value")
     )

@@ -125,9 +125,7 @@ def land_feed(
 
     Only the logical dates delivered are replaced; each keeps the rows of its
     last-loaded delivery, and loading the same deliveries again rewrites the
-    same rows. One audit row is appended per delivery: its row count when it
-    is the one left current, ``superseded`` when a later delivery of the same
-    date replaced it within this load.
+    same rows. One audit row is appended per delivery, with its row count.
     """
     deliveries = list_deliveries(feed)
     kept = latest_per_date(deliveries)
@@ -138,15 +136,10 @@ def land_feed(
     except BaseException as exc:
         if audit is not None:
             end = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-            for d in kept:
-                audit.append(d.batch_id, task, start, end, "failed", 0, 0, f"{type(exc).__name__}: {exc}")
+            error = f"{type(exc).__name__}: {exc}"
+            audit.append_all([(d.batch_id, task, start, end, "failed", 0, 0, error) for d in deliveries])
         raise
     end = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     if audit is not None:
-        kept_ids = {(d.batch_id, d.logical_date, d.ingested_at) for d in kept}
-        for d in deliveries:
-            if (d.batch_id, d.logical_date, d.ingested_at) in kept_ids:
-                audit.append(d.batch_id, task, start, end, "success", d.rows, 0)
-            else:
-                audit.append(d.batch_id, task, start, end, "superseded", 0, 0)
+        audit.append_all([(d.batch_id, task, start, end, "success", d.rows, 0, None) for d in deliveries])
     return LoadResult(deliveries, kept)

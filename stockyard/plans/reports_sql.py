@@ -234,8 +234,9 @@ VIDEO_STATS_HISTORY_SQL = with_layers(
 SELECT s.video_id, s.batch_id, k.logical_date, s.ingestion_timestamp, s.view_count, s.like_count,
        CAST(s.view_count - lag(s.view_count) OVER (PARTITION BY s.video_id ORDER BY s.ingestion_timestamp, s.batch_id)
             AS BIGINT) AS views_delta
-FROM stage_youtube_videos s JOIN (SELECT DISTINCT batch_id, logical_date FROM kept_runs) k USING (batch_id)
-WHERE s.video_id IS NOT NULL
+FROM (SELECT * FROM stage_youtube_videos WHERE video_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY video_id, batch_id
+        ORDER BY ingestion_timestamp DESC, view_count DESC NULLS LAST, like_count DESC NULLS LAST) = 1) s
+JOIN (SELECT batch_id, min(logical_date) AS logical_date FROM kept_runs GROUP BY batch_id) k USING (batch_id)
 """
 )
 
@@ -308,7 +309,7 @@ FROM (SELECT video_id, CAST(published_at AS DATE) AS publish_day, CAST(count(*)
 SEARCH_RANK_STABILITY_SQL = with_layers(
     """
 , calls AS (SELECT DISTINCT s.batch_id, s.topic_id, k.logical_date FROM search_responses s
-            JOIN (SELECT DISTINCT batch_id, logical_date FROM kept_runs) k USING (batch_id)),
+            JOIN (SELECT batch_id, min(logical_date) AS logical_date FROM kept_runs GROUP BY batch_id) k USING (batch_id)),
 sets AS (SELECT batch_id, topic_id, list_distinct(list(video_id)) AS ids FROM search_hits
          WHERE video_id IS NOT NULL GROUP BY ALL),
 per_run AS (SELECT c.topic_id, c.batch_id, c.logical_date, coalesce(s.ids, []) AS ids
@@ -413,17 +414,17 @@ own AS (
       product_id DESC NULLS LAST, customer_id DESC NULLS LAST, channel_id DESC NULLS LAST, order_date DESC NULLS LAST,
       qty DESC NULLS LAST, unit_price DESC NULLS LAST, discount_rate DESC NULLS LAST, sale_currency DESC NULLS LAST) AS _r
     FROM every WHERE sales_id IS NOT NULL) WHERE _r = 1),
-seq AS (
-  SELECT *, row_number() OVER w AS n,
-         lag(ROW(product_id, customer_id, channel_id, order_date, qty, unit_price, discount_rate, sale_currency)) OVER w AS prev
-  FROM own WINDOW w AS (PARTITION BY sales_id ORDER BY ingested_at, batch_id, logical_date)),
+gone AS (SELECT logical_date, ingested_at, lead(ingested_at) OVER (PARTITION BY logical_date ORDER BY ingested_at) AS gone_at
+         FROM (SELECT DISTINCT logical_date, ingested_at FROM sales_feed)),
+lives AS (SELECT own.*, gone_at, ROW(own.product_id, own.customer_id, own.channel_id, own.order_date, own.qty, own.unit_price, own.discount_rate, own.sale_currency) AS vals FROM own JOIN gone USING (logical_date, ingested_at)),
 status AS (
-  SELECT batch_id, logical_date, ingested_at,
-         CASE WHEN n = 1 THEN 'new'
-              WHEN prev IS NOT DISTINCT FROM ROW(product_id, customer_id, channel_id, order_date, qty, unit_price,
-                                                 discount_rate, sale_currency) THEN 'unchanged'
+  SELECT o.batch_id, o.logical_date, o.ingested_at,
+         CASE WHEN count(b.ingested_at) = 0 THEN 'new'
+              WHEN max_by(b.vals, b.ingested_at) IS NOT DISTINCT FROM any_value(o.vals) THEN 'unchanged'
               ELSE 'changed' END AS st
-  FROM seq),
+  FROM lives o LEFT JOIN lives b ON b.sales_id = o.sales_id AND b.ingested_at < o.ingested_at
+    AND (b.gone_at IS NULL OR b.gone_at >= o.ingested_at)
+  GROUP BY o.batch_id, o.logical_date, o.ingested_at, o.sales_id),
 per_key AS (SELECT batch_id, logical_date, ingested_at, count(*) AS distinct_keys,
                    count(*) FILTER (WHERE st = 'new') AS n_new, count(*) FILTER (WHERE st = 'changed') AS n_changed,
                    count(*) FILTER (WHERE st = 'unchanged') AS n_unchanged FROM status GROUP BY ALL),
@@ -465,10 +466,10 @@ daily AS (SELECT c.category, c.currency, CAST(date_trunc('month', s.date_day) AS
           WHERE s.date_day IS NOT NULL AND s.on_hand_qty IS NOT NULL GROUP BY ALL),
 held AS (SELECT category, currency, month, avg(CAST(value AS DOUBLE)) AS avg_inventory_value, count(*) AS stock_days
          FROM daily GROUP BY ALL)
-SELECT category, currency, month, CAST(coalesce(cogs, 0) AS DECIMAL(38,3)) AS cogs, avg_inventory_value,
-       CAST(coalesce(stock_days, 0) AS BIGINT) AS stock_days,
-       CASE WHEN avg_inventory_value > 0 THEN CAST(cogs AS DOUBLE) / avg_inventory_value END AS turnover
-FROM held FULL OUTER JOIN sold USING (category, currency, month)
+SELECT category, currency, month, CAST(coalesce(max(cogs), 0) AS DECIMAL(38,3)) AS cogs,
+       max(avg_inventory_value) AS avg_inventory_value, CAST(coalesce(max(stock_days), 0) AS BIGINT) AS stock_days,
+       CASE WHEN max(avg_inventory_value) > 0 THEN CAST(max(cogs) AS DOUBLE) / max(avg_inventory_value) END AS turnover
+FROM (SELECT * FROM held UNION ALL BY NAME SELECT * FROM sold) GROUP BY category, currency, month
 """
 )
 

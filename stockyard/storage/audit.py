@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -63,9 +63,14 @@ class AuditLog:
         failed: int = 0,
         error: str | None = None,
     ) -> None:
-        row = (self.pipeline_name, run_id, task_id, start, end, status, int(processed), int(failed), error)
-        with self._lock:
-            self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self.append_all([(run_id, task_id, start, end, status, processed, failed, error)])
+
+    def append_all(self, outcomes: Sequence[tuple]) -> None:
+        """Append several outcomes, each with the values that ``append`` takes, in one write."""
+        rows = [(self.pipeline_name, *o[:5], int(o[5]), int(o[6]), o[7]) for o in outcomes]
+        if rows:
+            with self._lock:
+                self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     @contextmanager
     def step(self, run_id: str, task_id: str) -> Iterator[StepOutcome]:
