@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockyard.llm.shared import small_side, stored
+from stockyard.llm.shared import carries_columns, small_side, stored
 from stockyard.llm.text_bytes import in_slices, mix, text_bytes
 
 #: Bytes that the rolling hash sees.
@@ -236,6 +236,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns | {"text": pa.array(texts, pa.string()), "removed_bytes": pa.array(removed, pa.int64())})
 
 
+@carries_columns("doc_id", "text")
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with passages repeated elsewhere cut from text, and removed_bytes."""
     docs = docs.drop("removed_bytes")

@@ -20,7 +20,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.shared import BETWEEN_WORDS, bind, pieces, small_side, stored
+from stockyard.llm.shared import BETWEEN_WORDS, bind, carries_columns, pieces, small_side, stored
 
 WINDOW = 10
 #: The bit set holds 2**BITS bits, as 64-bit numbers.
@@ -183,6 +183,7 @@ def _without(text: Column, spans: Column) -> Column:
     return kept
 
 
+@carries_columns("doc_id", "text")
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, remove: str = "documents", window: int = WINDOW
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm.shared import pieces, small_side, stored
+from stockyard.llm.shared import carries_columns, pieces, small_side, stored
 
 #: Sizes count whatever stands between ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -81,6 +81,7 @@ def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 17) -> DataFram
     )
 
 
+@carries_columns("doc_id", "source", "text")
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, one row for each copy taken."""
     taken = with_copies(docs, source_targets(docs, weights, max_repeats))

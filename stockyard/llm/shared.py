@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,30 @@ def pieces(text: str | Column, between: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), between, -1), "")
 
 
+def carries_columns(*read: str):
+    """For an operator on documents that reads only the named columns: all others pass through untouched.
+
+    They travel in one struct, so their names can't clash with those that the
+    operator uses. Columns that the operator adds replace any of the same name.
+    """
+
+    def decorate(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(work)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            others = [c for c in docs.columns if c not in read]
+            if not others:
+                return work(docs, *args, **options)
+            packed = F.struct(*[F.col(f"`{c}`") for c in others]).alias("_carried")
+            done = work(docs.select(*read, packed), *args, **options)
+            added = [c for c in done.columns if c not in (*read, "_carried")]
+            own = [F.col(c) if c in read else F.col("_carried")[c].alias(c) for c in docs.columns if c not in added]
+            return done.select(*own, *added)
+
+        return run
+
+    return decorate
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, with its lineage cut.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import components
-from stockyard.llm.shared import small_side, stored
+from stockyard.llm.shared import carries_columns, small_side, stored
 from stockyard.llm.text_bytes import in_slices, mix, shingle_sets, text_bytes, word_hashes
 
 SHINGLE = 5
@@ -273,6 +273,7 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     )
 
 
+@carries_columns("doc_id", "text")
 def one_of_each_group(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 

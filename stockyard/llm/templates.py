@@ -33,7 +33,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.shared import bind, pieces, small_side, stored
+from stockyard.llm.shared import bind, carries_columns, pieces, small_side, stored
 
 MIN_TOKENS = 5
 MIN_WORDS = 3
@@ -163,6 +163,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+@carries_columns("doc_id", "text")
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines whose template recurs in another text, but for one document."""
     gone = recurring_lines(docs).select(F.col("doc_key").alias("_key"), F.col("lines").alias("_lines"))

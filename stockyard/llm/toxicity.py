@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from stockyard.llm.labelled import training_sample
+from stockyard.llm.shared import carries_columns
 from stockyard.llm.text_bytes import in_slices
 
 #: The training sample: labelled documents and bytes of text at most.
@@ -124,6 +125,7 @@ def score_text(model: Model, text: str | None) -> tuple[float, list[dict]]:
     return -math.expm1(clean), offending
 
 
+@carries_columns("doc_id", "text")
 def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` without the toxic documents."""
     return with_toxicity(docs, model).where(F.col("toxicity") < TOXIC).select(*docs.columns)
