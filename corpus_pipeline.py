@@ -4,6 +4,11 @@ Each stage takes the documents that its predecessor kept, applies one corpus
 operator to all of them, and returns the columns of ``documents``. ``run``
 writes every stage's result as Parquet in the shared folder, so that a lost
 executor never costs more than the stage at hand.
+
+Null and empty texts pass the first two stages; as they are alike, one of them
+stays. They hold no benchmark passage and no words, so the mix takes each once at
+most. An empty table gives an empty mix, and columns beyond those of ``documents``
+pass through.
 """
 
 from __future__ import annotations
@@ -22,8 +27,14 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that recur across different texts stay in one document only."""
-    kept = templates.without_recurring_lines(docs)
+    """Lines that recur across different texts stay in one document only.
+
+    A document that would lose more than half of its text is left whole: it is
+    likely a near copy, and the next stage can only recognise it as a whole.
+    """
+    kept = templates.without_recurring_lines(docs.withColumn("whole_text", F.col("text")))
+    text = F.when(F.length("text") * 2 < F.length("whole_text"), F.col("whole_text")).otherwise(F.col("text"))
+    kept = kept.withColumn("text", text)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
