@@ -9,6 +9,8 @@ Reports over every landed version (history, search hits) use the lazy
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.marts import (
@@ -19,7 +21,10 @@ from stockyard.marts import (
     euros,
     history,
     inventory,
+    levels,
     market,
+    names,
+    payloads,
     replay,
     sales,
     sentiment,
@@ -30,7 +35,7 @@ from stockyard.operators.landing import feed_envelope
 from stockyard.plans.layers import Layers
 from stockyard.plans.published import published_tables
 from stockyard.session import configure, new_work_dir
-from stockyard.sources.feeds import FEEDS, SALES, read_feed
+from stockyard.sources.feeds import CHARGE, FEEDS, RATE, SALES, SUPPLIER, read_feed
 
 
 # inventory
@@ -248,11 +253,23 @@ def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.delivery_drift(spark.read.parquet(folder))
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    specs = [*FEEDS.values(), SUPPLIER, CHARGE, RATE]
+    types = [payloads.delivered_types(read_feed(spark, tables_dir, spec), spec) for spec in specs]
+    return payloads.payload_schema_drift(reduce(DataFrame.unionByName, types))
+
+
 # demand
 def weekly_demand_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.exponential_smoothing(demand.weekly_demand(published_tables(spark, tables_dir)["fact_sales"]))
 
 
+def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    published = published_tables(spark, tables_dir)
+    return levels.demand_level_shifts(demand.weekly_demand(published["fact_sales"], levels.LAST_WHOLE_WEEK))
+
+
 def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.weekly_demand_forecast(published_tables(spark, tables_dir)["fact_sales"])
 
@@ -287,3 +304,7 @@ def cost_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def receipt_time_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survival.receipt_time_survival(published_tables(spark, tables_dir)["silver_purchasing"])
+
+
+def supplier_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.supplier_name_matches(published_tables(spark, tables_dir)["dim_supplier"])

@@ -7,6 +7,7 @@ estimate, a learned model or a random sample have no statement here.
 from __future__ import annotations
 
 from stockyard.plans.publish_sql import SALES_COLS, null_tokens, with_layers
+from stockyard.sources.feeds import CHARGE, FEEDS, RATE, SUPPLIER
 
 NEGATIVE_STOCK_SPELLS_SQL = with_layers(
     """
@@ -473,6 +474,26 @@ FROM (SELECT * FROM held UNION ALL BY NAME SELECT * FROM sold) GROUP BY category
 """
 )
 
+_DELIVERED_VALUES = " UNION ALL ".join(
+    f"SELECT '{spec.table}' AS feed, batch_id, ingested_at, '{c}' AS key_name, {null_tokens(c)} AS v FROM {spec.table}"
+    for spec in (*FEEDS.values(), SUPPLIER, CHARGE, RATE)
+    for c in spec.columns
+)
+PAYLOAD_SCHEMA_DRIFT_SQL = f"""
+WITH typed AS (SELECT feed, batch_id, key_name, CASE WHEN v IS NULL THEN 'missing'
+    WHEN regexp_full_match(v, '-?[0-9]+') THEN 'integer' WHEN regexp_full_match(v, '-?[0-9]+[.][0-9]+') THEN 'decimal'
+    WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'date' ELSE 'text' END AS value_type
+  FROM ({_DELIVERED_VALUES})),
+n AS (SELECT *, count(*) AS n FROM typed GROUP BY ALL),
+d AS (SELECT feed, batch_id, lag(batch_id) OVER (PARTITION BY feed ORDER BY loaded_at) AS previous
+  FROM (SELECT feed, batch_id, min(ingested_at) AS loaded_at FROM ({_DELIVERED_VALUES}) GROUP BY ALL)),
+both_sides AS (SELECT feed, batch_id, key_name, value_type, n AS own, 0 AS old FROM n
+  UNION ALL SELECT d.feed, d.batch_id, key_name, value_type, 0, n FROM d JOIN n ON n.feed = d.feed AND n.batch_id = d.previous)
+SELECT feed, batch_id, key_name, value_type, CAST(sum(own) AS BIGINT) AS n_values, CAST(sum(old) AS BIGINT) AS n_previous,
+  CASE WHEN sum(old) = 0 THEN 'added' WHEN sum(own) = 0 THEN 'lost' END AS change
+FROM both_sides GROUP BY feed, batch_id, key_name, value_type
+"""
+
 SUPPLIER_PRICE_VARIANCE_SQL = with_layers(
     """
 , lines AS (SELECT * FROM fact_purchasing WHERE unit_cost IS NOT NULL),
@@ -542,6 +563,7 @@ REPORTS_SQL = {
     "supplier_price_variance": SUPPLIER_PRICE_VARIANCE_SQL,
     "stockout_days": STOCKOUT_DAYS_SQL,
     "stock_turnover_by_category": STOCK_TURNOVER_BY_CATEGORY_SQL,
+    "payload_schema_drift": PAYLOAD_SCHEMA_DRIFT_SQL,
     "negative_stock_spells": NEGATIVE_STOCK_SPELLS_SQL,
     "stock_series_gap_fill": STOCK_SERIES_GAP_FILL_SQL,
     "days_of_supply": DAYS_OF_SUPPLY_SQL,

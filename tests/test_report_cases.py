@@ -7,6 +7,7 @@ import datetime as dt
 from stockyard.marts.history import delivery_change_summary
 from stockyard.marts.inventory import stock_turnover_by_category
 from stockyard.marts.market import search_rank_stability, video_stats_history
+from stockyard.marts.payloads import delivered_types, payload_schema_drift
 from stockyard.operators import staging
 from stockyard.operators.landing import feed_envelope, land_feed
 from stockyard.session import configure, new_work_dir
@@ -66,3 +67,27 @@ def test_products_without_a_category_have_a_turnover(spark):
     products = products.withColumn("base_cost", products.base_cost.cast("decimal(18,3)"))
     (row,) = stock_turnover_by_category(stock, sales, products).collect()
     assert (row.category, row.cogs, row.avg_inventory_value, row.stock_days, row.turnover) == (None, 10, 20.0, 1, 0.5)
+
+
+def test_value_types_that_appear_and_vanish(spark):
+    configure(spark)
+
+    def row(batch, hour, qty, price):
+        return (batch, "d", dt.datetime(2026, 1, 1, hour), "s", "p", "C", "CH", "2025-13-77", qty, price, None, "EUR")
+
+    rows = [row("a", 1, "1", "2.5"), row("a", 1, "-1", "NA"), row("b", 2, "1.0", "2.5"), row("b", 2, "1 ", ".5"), row("b", 2, "7", "3.")]
+    types = delivered_types(spark.createDataFrame(rows, SALES.schema), SALES)
+    found = {tuple(r)[1:] for r in payload_schema_drift(types).collect() if r.key_name in ("qty", "unit_price", "order_date")}
+    assert found == {
+        ("a", "qty", "integer", 2, 0, "added"),
+        ("b", "qty", "integer", 1, 2, None),
+        ("b", "qty", "decimal", 1, 0, "added"),
+        ("b", "qty", "text", 1, 0, "added"),
+        ("a", "unit_price", "decimal", 1, 0, "added"),
+        ("a", "unit_price", "missing", 1, 0, "added"),
+        ("b", "unit_price", "decimal", 1, 1, None),
+        ("b", "unit_price", "missing", 0, 1, "lost"),
+        ("b", "unit_price", "text", 2, 0, "added"),
+        ("a", "order_date", "date", 2, 0, "added"),
+        ("b", "order_date", "date", 3, 2, None),
+    }
