@@ -1,9 +1,8 @@
-"""Weekly demand: smoothing, a learned four-week forecast, and demand-pattern clusters.
+"""Weekly demand: smoothing and demand-pattern clusters.
 
 Weekly series are built in Spark (one row per product and ISO week). The
 smoothing recursion runs per product with array higher-order functions on the
-JVM; the forecast's blend weights are fitted by one distributed aggregate,
-and the clusters use Spark ML's k-means, so training is distributed over the
+JVM, and the clusters use Spark ML's k-means, so training is distributed over the
 products.
 """
 
@@ -18,8 +17,6 @@ from stockyard.session import ensure_checkpoint_dir
 
 SMOOTHING_ALPHA = 0.3
 LAST_WEEK = dt.date(2025, 12, 29)
-FORECAST_START = dt.date(2025, 12, 1)
-FORECAST_WEEKS = 4
 
 
 def _week(col: str):
@@ -88,95 +85,6 @@ def exponential_smoothing(weekly: DataFrame, alpha: float = SMOOTHING_ALPHA) ->
     )
 
 
-MEAN_WINDOWS = (4, 8, 13)
-WEIGHT_STEP = 0.1
-LEVEL_FACTORS = (0.9, 0.95, 1.0, 1.05, 1.1, 1.15)
-
-
-def recent_means(weekly: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Per product, the mean weekly demand of the last 4, 8 and 13 weeks before ``cutoff``."""
-    hist = weekly.where(F.col("week_start") < F.lit(cutoff))
-    recent = Window.partitionBy("product_id").orderBy(F.col("week_start").desc())
-    ranked = hist.withColumn("_r", F.row_number().over(recent))
-    return ranked.groupBy("product_id").agg(
-        *[F.avg(F.when(F.col("_r") <= k, F.col("demand").cast("double"))).alias(f"m{k}") for k in MEAN_WINDOWS]
-    )
-
-
-def candidate_grid() -> list[tuple[float, float, float, float]]:
-    """Convex weights over the three recent means times a level factor; the plain 4-week mean first."""
-    steps = int(round(1 / WEIGHT_STEP))
-    grid = [(1.0, 0.0, 0.0, 1.0)]
-    for a in range(steps + 1):
-        for b in range(steps + 1 - a):
-            w = (a / steps, b / steps, (steps - a - b) / steps)
-            for g in LEVEL_FACTORS:
-                if (w[0], w[1], w[2], g) != grid[0]:
-                    grid.append((w[0], w[1], w[2], g))
-    return grid
-
-
-def _blend(w4: float, w8: float, w13: float, g: float):
-    return F.greatest(F.lit(g) * (F.lit(w4) * F.col("m4") + F.lit(w8) * F.col("m8") + F.lit(w13) * F.col("m13")), F.lit(0.0))
-
-
-def fit_blend(weekly: DataFrame, holdout_start: dt.date, weeks: int) -> tuple[float, float, float, float]:
-    """Choose the blend with the least total absolute error on the ``weeks`` weeks from ``holdout_start``.
-
-    Features come only from the weeks before the held-out period. Each
-    held-out row scores every candidate at once (a lambda over the candidate
-    array); the errors are summed per candidate by one aggregate, and only
-    those totals reach the Spark driver.
-    """
-    feats = recent_means(weekly, holdout_start)
-    end = holdout_start + dt.timedelta(days=7 * weeks)
-    actual = weekly.where((F.col("week_start") >= F.lit(holdout_start)) & (F.col("week_start") < F.lit(end)))
-    scored = actual.join(feats, "product_id", "inner")
-    grid = candidate_grid()
-    candidates = F.array(
-        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"), F.lit(g).alias("g")) for a, b, c, g in grid]
-    )
-    demand = F.col("demand").cast("double")
-
-    def error(k):
-        blend = k["g"] * (k["a"] * F.col("m4") + k["b"] * F.col("m8") + k["c"] * F.col("m13"))
-        return F.abs(F.greatest(blend, F.lit(0.0)) - demand)
-
-    per_row = scored.select(F.posexplode(F.transform(candidates, error)).alias("i", "err"))
-    totals = {r.i: r.total for r in per_row.groupBy("i").agg(F.sum("err").alias("total")).collect()}
-    if not totals or totals.get(0) is None:
-        return grid[0]
-    best = min(totals, key=lambda i: (totals[i], i))
-    return grid[best]
-
-
-def weekly_demand_forecast(
-    sales: DataFrame,
-    start: dt.date = FORECAST_START,
-    weeks: int = FORECAST_WEEKS,
-) -> DataFrame:
-    """Forecast weekly demand for ``weeks`` weeks from ``start`` for every product sold before it.
-
-    The model is a blend of each product's recent mean demand (last 4, 8 and
-    13 weeks) scaled by a level factor. Its weights are learned on the
-    history: the month before ``start`` is held out, every candidate blend is
-    scored there, and the best one (the plain last-4-week mean is one of the
-    candidates) is applied to the means at ``start``.
-    """
-    ensure_checkpoint_dir(sales.sparkSession)
-    # The weekly series (products x weeks) feeds both the fit and the forecast;
-    # a checkpoint in the shared folder computes it once and cuts the lineage.
-    weekly = weekly_demand(sales, start - dt.timedelta(days=7)).checkpoint(eager=True)
-    blend = fit_blend(weekly, start - dt.timedelta(days=7 * weeks), weeks)
-    feats = recent_means(weekly, start)
-    horizon = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("h")
-    return feats.select("*", horizon).select(
-        "product_id",
-        F.date_add(F.lit(start), F.col("h") * 7).alias("week_start"),
-        F.coalesce(_blend(*blend), F.lit(0.0)).cast("double").alias("forecast_qty"),
-    )
-
-
 def demand_profile_clusters(sales: DataFrame, k: int = 4, year: int = 2025, seed: int = 11) -> DataFrame:
     """Cluster products by their normalised weekly sales profile over ``year`` (k-means).
 

@@ -193,3 +193,30 @@ def fifo_cost_of_goods_sold(sales: DataFrame, purchasing: DataFrame, rates: Data
     return sold.join(used, ["product_id", "month"], "left").select(
         "product_id", "month", "qty_sold", F.coalesce("qty_costed", F.lit(0)).alias("qty_costed"), "cost_eur"
     )
+
+
+def sales_dashboard_cube(sales: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Lines, customers, units and revenue for every combination of month, category and channel, and all their totals.
+
+    Lines are summed per customer first, since distinct customers can't be
+    added up; the eight levels are then built from those sums.
+    """
+    by = ["month", "category", "channel_id"]
+    priced = with_euro_rate(sales, rates, "sale_currency", "order_date").join(
+        products.select("product_id", F.upper(F.trim("category")).alias("category")), "product_id", "left"
+    )
+    per_customer = priced.groupBy(F.trunc("order_date", "month").alias("month"), "category", "channel_id", "customer_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("qty").alias("qty"),
+        F.sum(F.col("net_revenue").cast("double") / F.col("euro_rate")).alias("revenue"),
+    )
+    levels = per_customer.cube(*by).agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in zip(by, ("all_months", "all_categories", "all_channels"), strict=True)],
+        F.sum("lines").alias("n_lines"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.coalesce(F.sum("qty"), F.lit(0)).alias("total_qty"),
+        _total("revenue").alias("revenue_eur"),
+    )
+    return levels.select(
+        "all_months", "all_categories", "all_channels", *by, "n_lines", "n_customers", "total_qty", "revenue_eur"
+    )

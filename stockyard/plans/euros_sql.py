@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stockyard.plans.publish_sql import null_tokens, with_layers
+from stockyard.plans.reports_sql import SAFETY_STOCK_REORDER_POINT_SQL
 
 
 def _newest(table: str, columns: dict[str, str], key: str, ties: str) -> str:
@@ -174,7 +175,51 @@ SELECT route_id, CAST(days AS INTEGER) AS days, n_received, n_at_risk,
   product(1 - n_received / n_at_risk) OVER (PARTITION BY route_id ORDER BY days) AS share_open FROM n"""
 )
 
+REPLENISHMENT_PLAN_SQL = with_layers(
+    _TERMS
+    + f""", prices AS (SELECT product_id, supplier_id, sum(spend_eur) / sum(qty_ordered) AS price FROM bought
+  WHERE supplier_id IS NOT NULL AND qty_ordered > 0 AND spend_eur IS NOT NULL GROUP BY ALL),
+cheapest AS (SELECT * FROM prices QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY price, supplier_id) = 1),
+latest AS (SELECT product_id, on_hand_qty + coalesce(in_transit_qty, 0) - coalesce(reserved_qty, 0) AS position
+  FROM fact_daily_stock WHERE date_day IS NOT NULL AND on_hand_qty IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY date_day DESC) = 1),
+orders AS (SELECT *, greatest(1, ceil(reorder_point + 28 * mean_daily - position)) AS order_qty
+  FROM latest JOIN ({SAFETY_STOCK_REORDER_POINT_SQL}) USING (product_id) WHERE position < reorder_point)
+SELECT product_id, CAST(position AS BIGINT) AS position, reorder_point, CAST(order_qty AS BIGINT) AS order_qty,
+  supplier_id, price AS unit_cost_eur, order_qty * price AS order_value_eur
+FROM orders LEFT JOIN cheapest USING (product_id)"""
+)
+
+STOCK_RECONCILIATION_SQL = with_layers(
+    """
+, reports AS (SELECT product_id, date_day, lag(date_day) OVER w AS previous_day, on_hand_qty, lag(on_hand_qty) OVER w AS had
+  FROM fact_daily_stock WHERE date_day IS NOT NULL AND on_hand_qty IS NOT NULL
+  WINDOW w AS (PARTITION BY product_id ORDER BY date_day)),
+moved AS (SELECT *,
+  (SELECT coalesce(sum(qty_received), 0) FROM silver_purchasing p WHERE p.product_id = r.product_id
+     AND p.receipt_date > r.previous_day AND p.receipt_date <= r.date_day) AS received,
+  (SELECT coalesce(sum(qty), 0) FROM fact_sales s WHERE s.product_id = r.product_id
+     AND s.order_date > r.previous_day AND s.order_date <= r.date_day) AS sold
+  FROM reports r WHERE previous_day IS NOT NULL)
+SELECT product_id, date_day, previous_day, on_hand_qty, CAST(received AS BIGINT) AS received_qty,
+  CAST(sold AS BIGINT) AS sold_qty, CAST(on_hand_qty - had - received + sold AS BIGINT) AS unexplained_qty FROM moved"""
+)
+
+SALES_DASHBOARD_CUBE_SQL = with_layers(
+    _TERMS
+    + f""", lines AS (SELECT f.*, upper(trim(p.category)) AS category, CAST(date_trunc('month', order_date) AS DATE) AS month,
+    {_euros('net_revenue', 'sale_currency', 'order_date')} AS eur
+  FROM fact_sales f LEFT JOIN dim_product p ON p.product_id = f.product_id)
+SELECT grouping(month) = 1 AS all_months, grouping(category) = 1 AS all_categories, grouping(channel_id) = 1 AS all_channels,
+  month, category, channel_id, count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers,
+  CAST(coalesce(sum(qty), 0) AS BIGINT) AS total_qty, coalesce(sum(eur), 0) AS revenue_eur
+FROM lines GROUP BY CUBE (month, category, channel_id)"""
+)
+
 EUROS_SQL = {
+    "replenishment_plan": REPLENISHMENT_PLAN_SQL,
+    "stock_reconciliation": STOCK_RECONCILIATION_SQL,
+    "sales_dashboard_cube": SALES_DASHBOARD_CUBE_SQL,
     "cost_at_sale": COST_AT_SALE_SQL,
     "receipt_time_survival": RECEIPT_TIME_SURVIVAL_SQL,
     "dim_supplier": DIM_SUPPLIER_SQL,

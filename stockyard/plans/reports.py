@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.marts import (
     approx,
+    baskets,
     costing,
     demand,
     drift,
     euros,
+    forecast,
     history,
     inventory,
     levels,
@@ -26,6 +28,7 @@ from stockyard.marts import (
     names,
     payloads,
     replay,
+    replenishment,
     sales,
     sentiment,
     survival,
@@ -78,6 +81,18 @@ def reorder_policy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.reorder_policy_backtest(points, inventory.daily_sales_qty(pub["fact_sales"]))
 
 
+def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return replenishment.replenishment_plan(
+        pub["fact_daily_stock"], pub["fact_sales"], pub["fact_purchasing"], pub["silver_purchasing"], pub["dim_exchange_rate"]
+    )
+
+
+def stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return replenishment.stock_reconciliation(pub["fact_daily_stock"], pub["silver_purchasing"], pub["fact_sales"])
+
+
 def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub = published_tables(spark, tables_dir)
     return inventory.stockout_days(pub["fact_daily_stock"], pub["fact_sales"])
@@ -144,6 +159,10 @@ def daily_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.daily_line_anomalies(published_tables(spark, tables_dir)["fact_sales"])
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(published_tables(spark, tables_dir)["fact_sales"])
+
+
 def sales_sample_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sample_lines(published_tables(spark, tables_dir)["fact_sales"])
 
@@ -161,6 +180,11 @@ def monthly_profit_in_euros(spark: SparkSession, tables_dir: str) -> DataFrame:
     return euros.monthly_profit_in_euros(pub["fact_sales"], pub["dim_product"], pub["dim_exchange_rate"])
 
 
+def sales_dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return euros.sales_dashboard_cube(pub["fact_sales"], pub["dim_product"], pub["dim_exchange_rate"])
+
+
 def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub = published_tables(spark, tables_dir)
     return euros.supplier_scorecard(pub["silver_purchasing"], pub["dim_supplier"], pub["dim_exchange_rate"])
@@ -271,7 +295,13 @@ def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.weekly_demand_forecast(published_tables(spark, tables_dir)["fact_sales"])
+    pub = published_tables(spark, tables_dir)
+    return forecast.weekly_demand_forecast(pub["fact_sales"], pub["dim_product"])
+
+
+def reconciled_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pub = published_tables(spark, tables_dir)
+    return forecast.reconciled_forecast(pub["fact_sales"], pub["dim_product"])
 
 
 def demand_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

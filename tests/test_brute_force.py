@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockyard.marts import approx, demand, market, sales
+from stockyard.marts import approx, demand, forecast, market, sales
 from stockyard.plans import runs
 from stockyard.plans.layers import Layers
 
@@ -57,9 +57,10 @@ def test_sample_is_reproducible_and_unique(spark, tables_root):
 
 
 def test_forecast_beats_recent_mean_on_actual_weeks(spark, tables_root):
-    fact = Layers(spark, f"{tables_root}/sf0.01").fact_sales
-    start = demand.FORECAST_START
-    fc = demand.weekly_demand_forecast(fact)
+    layers = Layers(spark, f"{tables_root}/sf0.01")
+    fact = layers.fact_sales
+    start = forecast.FORECAST_START
+    fc = forecast.weekly_demand_forecast(fact, layers.dim_product)
     weekly = demand.weekly_demand(fact)
     actual = fc.select("product_id", "week_start").join(weekly, ["product_id", "week_start"], "left").fillna({"demand": 0})
     hist = weekly.where(F.col("week_start") < F.lit(start))
