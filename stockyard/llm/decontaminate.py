@@ -1,8 +1,9 @@
 """Find benchmark passages in training documents, and remove them or the documents.
 
 A benchmark item is cut into windows of ``WINDOW`` consecutive words; a
-shorter item is one window. A bit set of fixed size travels with the plan and
-holds the hashes of every window and of each window's longest word. Documents
+shorter item is one window. A bit set travels with the plan and holds the
+hashes of every window and of each window's longest word. It grows with the
+number of windows, so that few others pass it, up to 8 MB. Documents
 are scanned once: around words whose bit is set, windows whose bits are set
 become candidates, and only those are compared with the benchmark as text.
 False alarms of the bit set cost time, never results.
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from stockyard.llm.shared import BETWEEN_WORDS, bind, carries_columns, pieces, small_side, stored
 
 WINDOW = 10
-#: The bit set holds 2**BITS bits, as 64-bit numbers.
-BITS = 20
+#: The bit set holds this many bits for each window at least, in all a power of two from 2**20 to 2**26.
+BITS_PER_WINDOW = 64
+LEAST_BITS, MOST_BITS = 20, 26
 
 
 def _fold(text: Column) -> Column:
@@ -36,8 +38,13 @@ def _hash(text: Column) -> Column:
     return F.xxhash64(F.lower(text))
 
 
-def _places(h: Column) -> list[Column]:
-    low = (1 << BITS) - 1
+def bits_for(windows: int) -> int:
+    """The power of two for so many windows."""
+    return min(MOST_BITS, max(LEAST_BITS, (windows * BITS_PER_WINDOW - 1).bit_length()))
+
+
+def _places(h: Column, size: int) -> list[Column]:
+    low = (1 << size) - 1
     return [h.bitwiseAND(F.lit(low)), F.shiftrightunsigned(h, 32).bitwiseAND(F.lit(low))]
 
 
@@ -62,24 +69,24 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _bit_set(grams: DataFrame) -> Column:
-    """The bits of all windows and of their longest words, as one array literal of fixed length."""
+def _bit_set(grams: DataFrame, size: int) -> Column:
+    """The 2**size bits of all windows and of their longest words, as one array literal of 64-bit numbers."""
     longest = F.array_max(F.transform(F.split("gram", " "), lambda w: F.struct(F.length(w), w.alias("word"))))
     hashes = F.array(_hash(F.col("gram")), _hash(longest["word"]))
     rows = (
         grams.select(F.explode(hashes).alias("h"))
-        .select(F.explode(F.array(*_places(F.col("h")))).alias("place"))
+        .select(F.explode(F.array(*_places(F.col("h"), size))).alias("place"))
         .groupBy(F.shiftright("place", 6).alias("at"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
         .collect()
     )
-    numbers = ["0"] * ((1 << BITS) // 64)
+    numbers = ["0"] * ((1 << size) // 64)
     for row in rows:
         numbers[row["at"]] = str(row["bits"])
     return F.split(F.lit(",".join(numbers)), ",").cast("array<bigint>")
 
 
-def _candidates(words: Column, lengths: list[int], bits: Column) -> Column:
+def _candidates(words: Column, lengths: list[int], bits: Column, size: int) -> Column:
     """Structs (at, n, gram) of the windows whose bits are set; ``at`` counts words from 1."""
 
     def is_set(place: Column) -> Column:
@@ -87,7 +94,8 @@ def _candidates(words: Column, lengths: list[int], bits: Column) -> Column:
         return F.getbit(number, place.bitwiseAND(F.lit(63)).cast("int")) == 1
 
     def known(h: Column) -> Column:
-        return is_set(_places(h)[0]) & is_set(_places(h)[1])
+        first, second = _places(h, size)
+        return is_set(first) & is_set(second)
 
     def gram(at: Column, n: int) -> Column:
         return F.array_join(F.slice(words, at, n), " ")
@@ -124,27 +132,31 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda done: done["sum"])
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """One row per document: doc_id, text_hash, n_words, n_hit, items (sorted ids) and spans.
-
-    ``spans`` are the hit windows as (at, n), counted in words from 1. The
-    result is small and stored, so that it can be joined back to the texts.
-    """
-    grams = stored(benchmark_windows(benchmark, window))
-    lengths = sorted(row["n"] for row in grams.select("n").distinct().collect())
+def candidate_windows(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """One row per document: doc_id, text_hash, n_words and found, the windows (at, n, gram) that the bit set lets through."""
+    counts = {row["n"]: row["count"] for row in grams.groupBy("n").count().collect()}  # a row per length of window
+    size = bits_for(sum(counts.values()))
     none = F.array().cast("array<struct<at:int,n:int,gram:string>>")
-    bits = _bit_set(grams) if lengths else None
+    bits = _bit_set(grams, size) if counts else None
     scan = bind(
         pieces("text", BETWEEN_WORDS),
         lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"),
-            (_candidates(w, lengths, bits) if lengths else none).alias("found"),
+            (_candidates(w, sorted(counts), bits, size) if counts else none).alias("found"),
         ),
     )
     scanned = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), scan.alias("scan"))
-    rows = stored(scanned.select("doc_id", "text_hash", "scan.*")).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
+    return scanned.select("doc_id", "text_hash", "scan.*")
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """One row per document: doc_id, text_hash, n_words, n_hit, items (sorted ids) and spans.
+
+    ``spans`` are the hit windows as (at, n), counted in words from 1. The
+    result is small and stored, so that it can be joined back to the texts.
+    """
+    grams = stored(benchmark_windows(benchmark, window))
+    rows = stored(candidate_windows(docs, grams)).withColumn("_row", F.monotonically_increasing_id())
     hits = (
         rows.select("_row", F.explode("found").alias("hit"))
         .select("_row", "hit.*")
