@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,3 +34,21 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     again = mixing.mix(docs.repartition(3))
     assert taken.exceptAll(again).count() == again.exceptAll(taken).count() == 0
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_targets_equal_sharing_the_excess_again_and_again(spark, seed):
+    draw = random.Random(seed)
+    sizes = {f"s{i:02}": draw.choice([0, 1, 5, 40, 300, 2000]) for i in range(12)} | {None: 100}
+    weights = dict(zip(sizes, [5, 2, 1] * 5, strict=False))
+    targets, left = dict.fromkeys(sizes, 0.0), float(sum(sizes.values()))
+    while left > 1e-9:
+        below = [s for s in sizes if targets[s] < 3 * sizes[s]]
+        shares = {s: left * weights[s] / sum(weights[b] for b in below) for s in below}
+        left = 0.0
+        for source, share in shares.items():
+            left += max(0.0, targets[source] + share - 3 * sizes[source])
+            targets[source] = min(3.0 * sizes[source], targets[source] + share)
+    rows = [(i, "w " * n, source, None) for i, (source, n) in enumerate(sizes.items())]
+    found = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {s: pytest.approx(t, abs=1e-6) for s, t in targets.items()}
