@@ -130,8 +130,9 @@ def weekly_demand_forecast(
     sales: DataFrame, products: DataFrame, start: dt.date = FORECAST_START, weeks: int = FORECAST_WEEKS
 ) -> DataFrame:
     """Weekly demand for ``weeks`` weeks from ``start`` of every product sold before it."""
-    none = F.lit("product").alias("level")
-    nodes = _training_demand(sales, products, start).select(none, F.col("product_id").alias("node"), "category", "week_start", "demand")
+    nodes = _training_demand(sales, products, start).select(
+        F.lit("product").alias("level"), F.col("product_id").alias("node"), "category", "week_start", "demand"
+    )
     return _each_week(_forecasts(nodes, start, weeks), start, weeks).select(
         F.col("node").alias("product_id"), "week_start", F.col("forecast").alias("forecast_qty")
     )
