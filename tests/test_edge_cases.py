@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.casts import is_blank
 from stockyard.functions.records import record_key
 from stockyard.operators import gold, market, quality, silver, staging
-from stockyard.operators.landing import feed_envelope, land_feed
+from stockyard.operators.landing import current_rows, feed_envelope, land_feed
 from stockyard.session import new_work_dir
 from stockyard.sources.csv_feed import csv_scan
 from stockyard.sources.feeds import DAILY_STOCK, PRODUCT, SALES
@@ -75,6 +75,19 @@ def test_date_slice_replace_rerun_and_empty_reload(spark):
     assert got == [("2026-01-01", "S3"), ("2026-01-02", "S2")]
 
 
+def test_rows_of_one_delivery_stay_spread_over_tasks(spark):
+    lines = [("a1", "2026-01-01", T1, f"S{i}", "7", "2025-01-01", "1", "1", "0") for i in range(40)]
+    feed = sales_feed(spark, lines)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the feed were large
+    try:
+        per_task = current_rows(feed).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(per_task) > 1
+    assert sum(r["count"] for r in per_task) == 40
+
+
 def test_latest_delivery_of_a_date_wins_in_one_load(spark):
     path = new_work_dir(spark, "slices") + "/bronze_sales"
     feed = sales_feed(
