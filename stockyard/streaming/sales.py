@@ -70,7 +70,7 @@ def land_arrivals(
     arrived = spark.read.schema(schema).parquet(arrivals_path).where(F.col("epoch") <= name)
     touched = arrived.where(F.col("epoch") == name).select("partition_date").distinct()
     current = current_rows(
-        arrived.join(touched, "partition_date", "left_semi"), "partition_date", "ingestion_timestamp"
+        arrived.join(F.broadcast(touched), "partition_date", "left_semi"), "partition_date", "ingestion_timestamp"
     )
     replace_date_slices(current, bronze_path)
     if audit is not None:
@@ -85,10 +85,13 @@ def start_landing(
     checkpoint_dir: str,
     audit_path: str | None = None,
     available_now: bool = True,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Land arriving files of sales deliveries into the raw sales table.
 
     The rows that arrived are kept beside the raw table, in ``<bronze_path>_arrivals``.
+    Every micro-batch rewrites the slices it adds to, so ``files_per_trigger``
+    should cover the files of a usual delivery.
     """
     configure(spark)
     audit = AuditLog(spark, audit_path) if audit_path else None
@@ -97,7 +100,7 @@ def start_landing(
         if not batch.isEmpty():
             land_arrivals(batch, epoch_id, f"{bronze_path.rstrip('/')}_arrivals", bronze_path, audit)
 
-    writer = delivery_stream(spark, landing_dir).writeStream.foreachBatch(land).option(
+    writer = delivery_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -170,8 +173,9 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -
         return loads.groupBy("logical_date").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
 
     loads = _read_epochs(spark, f"{root}/loads", _LOAD).where(F.col("epoch") <= name)
-    current = last_loads(loads)
-    replaced = last_loads(loads.where(F.col("epoch") < name)).join(current, list(DELIVERY), "left_anti")
+    # A row per logical date: broadcast, so that no task gets all lines of one delivery.
+    current = F.broadcast(last_loads(loads))
+    replaced = F.broadcast(last_loads(loads.where(F.col("epoch") < name)).join(current, list(DELIVERY), "left_anti"))
 
     changes = _changes(spark, root, below=name)
     rivals = arrived.join(current, list(DELIVERY), "left_semi")
@@ -182,7 +186,7 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -
         rivals = rivals.unionByName(_of_keys(live, bereft))
         touched = touched.unionByName(bereft)
     stored = _latest_versions(_of_keys(changes, touched)).drop("sign")
-    stored = stored.join(replaced.withColumn("_gone", F.lit(True)), list(DELIVERY), "left")
+    stored = stored.join(F.broadcast(replaced.withColumn("_gone", F.lit(True))), list(DELIVERY), "left")
     rows = rivals.withColumns({"was": F.lit(False), "live": F.lit(True)}).unionByName(
         stored.withColumns({"was": F.lit(True), "live": F.col("_gone").isNull()}).drop("_gone")
     )
@@ -217,15 +221,24 @@ def compact(spark: SparkSession, root: str) -> None:
 
 
 def start_upsert(
-    spark: SparkSession, landing_dir: str, output_root: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    output_root: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Upsert each arriving delivery into the cleaned sales lines and the daily totals."""
+    """Upsert each arriving delivery into the cleaned sales lines and the daily totals.
+
+    Every micro-batch looks up its lines among the changes so far, so
+    ``files_per_trigger`` should cover the files of a usual delivery.
+    """
     configure(spark)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         upsert_batch(batch.sparkSession, output_root, batch, epoch_id)
 
-    writer = delivery_stream(spark, landing_dir).writeStream.foreachBatch(upsert).option(
+    writer = delivery_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,7 +8,8 @@ import pytest
 
 from stockyard.session import configure, new_work_dir
 from stockyard.sources.feeds import SALES
-from stockyard.streaming.sales import cleaned_sales, compact, daily_totals, upsert_batch
+from stockyard.storage.tables import read_bronze
+from stockyard.streaming.sales import cleaned_sales, compact, daily_totals, start_landing, upsert_batch
 
 
 def delivery(spark, date, hour, lines):
@@ -49,3 +50,14 @@ def test_upsert_keeps_the_latest_version_of_each_line(spark, compacted):
         assert {tuple(r) for r in found} == lines[min(epoch, 2)]
         per_day = daily_totals(spark, root).selectExpr("string(order_date)", "n_lines", "total_qty").collect()
         assert {tuple(r) for r in per_day} == totals[min(epoch, 2)]
+
+
+def test_a_delivery_of_several_files_lands_in_one_micro_batch(spark):
+    configure(spark)
+    root = new_work_dir(spark, "landing")
+    lines = [(f"S{i}", "1", "2025-03-01", "1") for i in range(40)]
+    delivery(spark, "2026-01-01", 1, lines).repartition(4).write.parquet(f"{root}/arrivals/first")
+    query = start_landing(spark, f"{root}/arrivals", f"{root}/raw", f"{root}/checkpoint", files_per_trigger=4)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 0
+    assert {r.source_record_id for r in read_bronze(spark, f"{root}/raw").collect()} == {line[0] for line in lines}
