@@ -6,22 +6,24 @@ applies the same idempotent steps the batch jobs use, so a micro-batch re-run
 after a stop rewrites exactly what it wrote before. The checkpoint records
 which files were processed, so a restart neither skips nor repeats a delivery.
 
-The upsert keeps four folders under its root, each with one folder per
-micro-batch (epoch) that is written once and never changed by later ones:
+The upsert keeps under its root:
 
-* ``versions``: the typed rows that arrived, by logical date;
-* ``loads``: the logical dates and load times among them;
-* ``changes``: lines that became the latest version of their key (sign 1) or
-  ceased to be it (sign -1);
-* ``totals``: what the changes add to the lines and quantities of each day.
+* ``versions``: the typed rows that arrived, per micro-batch (epoch), in a table
+  bucketed by line. All versions of a line lie in one bucket, so looking for the
+  latest one reads the stored rows but never shuffles them;
+* ``loads``: the logical dates and load times that arrived, per epoch;
+* ``totals``: what each epoch adds to the lines and quantities of each day.
 
-``compact`` folds the changes so far into ``snapshots``, from which later
-micro-batches and readers start.
+A version counts while its load is the last one of its logical date. ``compact``
+folds the versions that count into one partition, from which later micro-batches
+and readers start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -131,77 +133,76 @@ def _latest_epoch(spark: SparkSession, folder: str, below: str | None = None) ->
     return max((n for n in names if below is None or n < below), default=None)
 
 
-def _changes(spark: SparkSession, root: str, below: str | None = None) -> DataFrame:
-    """The newest snapshot and the changes after it, all from before epoch ``below`` if that is given."""
-    changes = _read_epochs(spark, f"{root}/changes", f"{_LINE}, sign int")
-    if below is not None:
-        changes = changes.where(F.col("epoch") < below)
-    folded = _latest_epoch(spark, f"{root}/snapshots", below)
-    if folded is None:
-        return changes
-    snapshot = _read_epochs(spark, f"{root}/snapshots", f"{_LINE}, sign int").where(F.col("epoch") == folded)
-    return snapshot.unionByName(changes.where(F.col("epoch") > folded))
+def _versions_table(spark: SparkSession, root: str) -> tuple[str, int]:
+    """The catalog's name for the stored versions, and their number of buckets, which the first start sets for good."""
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = f"{root}/buckets"
+    if not path_exists(spark, f"{kept}/_SUCCESS"):
+        spark.createDataFrame([(wanted,)], "buckets int").write.mode("overwrite").parquet(kept)
+    buckets = spark.read.schema("buckets int").parquet(kept).first().buckets
+    name = f"sales_versions_{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    location = f"{root}/versions".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"create table if not exists {name} ({_LINE}, folded boolean, epoch string) using parquet "
+        f"options (partitionOverwriteMode 'dynamic') partitioned by (folded, epoch) "
+        f"clustered by (sales_id) into {buckets} buckets location '{location}'"
+    )
+    spark.catalog.refreshTable(name)
+    return name, buckets
+
+
+def _write_versions(lines: DataFrame, root: str, epoch: str, folded: bool) -> None:
+    """Store lines as one partition of the versions, in place of what an earlier attempt left there."""
+    name, buckets = _versions_table(lines.sparkSession, root)
+    lines = lines.select(*DELIVERY, *silver.SALES_COLUMNS, F.lit(folded).alias("folded"), F.lit(epoch).alias("epoch"))
+    lines.repartition(buckets, "sales_id").write.insertInto(name, overwrite=True)
+
+
+def _versions(spark: SparkSession, root: str, epoch: str, fold: str | None) -> DataFrame:
+    """The versions that arrived up to ``epoch``, those up to ``fold`` as folded."""
+    rows = spark.table(_versions_table(spark, root)[0])
+    arrived = ~F.col("folded") & (F.col("epoch") <= epoch)
+    if fold is None:
+        return rows.where(arrived)
+    return rows.where((arrived & (F.col("epoch") > fold)) | (F.col("folded") & (F.col("epoch") == fold)))
 
 
-def _latest_versions(changes: DataFrame) -> DataFrame:
-    """The line that each key's last change left in place, if any."""
-    last = Window.partitionBy("sales_id").orderBy(F.desc("epoch"), F.desc("sign"))
-    return changes.withColumn("_rank", F.row_number().over(last)).where("_rank = 1 and sign = 1").drop("_rank")
+def _last_loads(loads: DataFrame, flag: str) -> DataFrame:
+    """The last load of each logical date, marked by ``flag``."""
+    last = loads.groupBy("logical_date").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
+    return last.withColumn(flag, F.lit(True))
 
 
-def _of_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose sales_id, which may be NULL, is in ``keys``."""
-    keys = keys.select(F.col("sales_id").alias("_key"))
-    return df.join(keys, F.col("sales_id").eqNullSafe(F.col("_key")), "left_semi")
+def _latest(counts: str) -> Column:
+    """The latest version of a line among those marked by ``counts``; ties go to the greater values."""
+    version = F.struct("ingestion_timestamp", *silver.SALES_COLUMNS[1:])
+    return F.max(F.when(F.col(counts), version))
 
 
 def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> None:
-    """Merge one micro-batch of deliveries into the latest versions and the daily totals.
+    """Add one micro-batch of deliveries to the stored versions and work out what it adds to the daily totals.
 
-    Arrived lines compete with the stored latest version of their key. Older
-    versions are read only when a delivery replaces an earlier one of its
-    logical date, and only for keys that the replaced one had supplied.
+    A line's latest version before and after the micro-batch are compared. They
+    also differ where a delivery replaces an earlier one of its logical date
+    that had supplied the line.
     """
     name = _epoch_name(epoch)
     lines = staging.stage_sales(feed_envelope(batch, SALES, payload_as_json=False), with_logical_date=True)
-    _write_epoch(lines.select(*DELIVERY, *silver.SALES_COLUMNS), f"{root}/versions", name, by=("logical_date",))
-    versions = _read_epochs(spark, f"{root}/versions", _LINE).where(F.col("epoch") <= name)
+    _write_versions(lines, root, name, folded=False)
+    versions = _versions(spark, root, name, _latest_epoch(spark, f"{root}/folds", below=name))
     arrived = versions.where(F.col("epoch") == name)
     _write_epoch(arrived.select(*DELIVERY).distinct(), f"{root}/loads", name)
 
-    def last_loads(loads: DataFrame) -> DataFrame:
-        return loads.groupBy("logical_date").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
-
     loads = _read_epochs(spark, f"{root}/loads", _LOAD).where(F.col("epoch") <= name)
-    # A row per logical date: broadcast, so that no task gets all lines of one delivery.
-    current = F.broadcast(last_loads(loads))
-    replaced = F.broadcast(last_loads(loads.where(F.col("epoch") < name)).join(current, list(DELIVERY), "left_anti"))
-
-    changes = _changes(spark, root, below=name)
-    rivals = arrived.join(current, list(DELIVERY), "left_semi")
-    touched = rivals.select("sales_id")
-    if not replaced.isEmpty():
-        bereft = changes.join(replaced, list(DELIVERY), "left_semi").select("sales_id").distinct()
-        live = versions.where(F.col("epoch") < name).join(current, list(DELIVERY), "left_semi")
-        rivals = rivals.unionByName(_of_keys(live, bereft))
-        touched = touched.unionByName(bereft)
-    stored = _latest_versions(_of_keys(changes, touched)).drop("sign")
-    stored = stored.join(F.broadcast(replaced.withColumn("_gone", F.lit(True))), list(DELIVERY), "left")
-    rows = rivals.withColumns({"was": F.lit(False), "live": F.lit(True)}).unionByName(
-        stored.withColumns({"was": F.lit(True), "live": F.col("_gone").isNull()}).drop("_gone")
-    )
-    # Among equal versions the stored one stays, so that nothing changes.
-    order = [F.desc("live"), *silver.latest_order(silver.SALES_COLUMNS[1:]), F.desc("was")]
-    first = F.row_number().over(Window.partitionBy("sales_id").orderBy(*order)) == 1
-    changed = (
-        rows.withColumn("wins", first & F.col("live"))
-        .where(F.col("wins") != F.col("was"))
-        .withColumn("sign", F.when(F.col("wins"), 1).otherwise(-1))
-    )
-    _write_epoch(changed.drop("epoch", "was", "live", "wins"), f"{root}/changes", name)
-
-    written = _read_epochs(spark, f"{root}/changes", f"{_LINE}, sign int").where(F.col("epoch") == name)
-    counted = written.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+    # A row per logical date and load.
+    for flag, known in (("was", loads.where(F.col("epoch") < name)), ("counts", loads)):
+        versions = versions.join(F.broadcast(_last_loads(known, flag)), list(DELIVERY), "left")
+    # Rows of this micro-batch may belong to a load that an earlier one began.
+    versions = versions.withColumn("was", F.col("was") & (F.col("epoch") < name))
+    both = versions.groupBy("sales_id").agg(_latest("was").alias("old"), _latest("counts").alias("new"))
+    sides = [F.struct(F.lit(sign).alias("sign"), F.col(side).alias("line")) for sign, side in ((-1, "old"), (1, "new"))]
+    changed = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(F.inline(F.array(*sides)))
+    counted = changed.select("sign", "line.*").where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
     totals = counted.groupBy("order_date").agg(
         F.sum("sign").alias("n_lines"),
         F.coalesce(F.sum(F.col("sign").cast("bigint") * F.col("qty")), F.lit(0)).alias("total_qty"),
@@ -210,14 +211,23 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -
     _write_epoch(totals, f"{root}/totals", name)
 
 
+def _current_versions(spark: SparkSession, root: str, epoch: str, fold: str | None) -> DataFrame:
+    """The stored versions whose load is the last one of its logical date."""
+    loads = _read_epochs(spark, f"{root}/loads", _LOAD).where(F.col("epoch") <= epoch)
+    return _versions(spark, root, epoch, fold).join(F.broadcast(_last_loads(loads, "counts")), list(DELIVERY))
+
+
 def compact(spark: SparkSession, root: str) -> None:
-    """Fold all changes so far into one snapshot; run it while no upsert is writing.
+    """Fold all versions that still count into one partition; run it while no upsert is writing.
 
-    Folders that the snapshot makes redundant are left to the storage's retention rules.
+    Folders that the fold makes redundant are left to the storage's retention rules.
     """
-    name = _latest_epoch(spark, f"{root}/changes")
+    name = _latest_epoch(spark, f"{root}/totals")
     if name is not None:
-        _write_epoch(_latest_versions(_changes(spark, root)).drop("epoch"), f"{root}/snapshots", name)
+        before = _latest_epoch(spark, f"{root}/folds", below=name)
+        _write_versions(_current_versions(spark, root, name, before), root, name, folded=True)
+        # Written last, this marks the fold as complete.
+        _write_epoch(spark.createDataFrame([(name,)], "folded string"), f"{root}/folds", name)
 
 
 def start_upsert(
@@ -230,7 +240,7 @@ def start_upsert(
 ) -> StreamingQuery:
     """Upsert each arriving delivery into the cleaned sales lines and the daily totals.
 
-    Every micro-batch looks up its lines among the changes so far, so
+    Every micro-batch reads the versions stored so far, so
     ``files_per_trigger`` should cover the files of a usual delivery.
     """
     configure(spark)
@@ -247,8 +257,12 @@ def start_upsert(
 
 def cleaned_sales(spark: SparkSession, output_root: str) -> DataFrame:
     """The cleaned sales table after the micro-batches so far."""
-    latest = _latest_versions(_changes(spark, output_root))
-    return latest.where(F.col("product_id").isNotNull()).select(*silver.SALES_COLUMNS)
+    name = _latest_epoch(spark, f"{output_root}/totals")
+    if name is None:
+        return spark.createDataFrame([], _LINE).select(*silver.SALES_COLUMNS)
+    current = _current_versions(spark, output_root, name, _latest_epoch(spark, f"{output_root}/folds"))
+    latest = current.groupBy("sales_id").agg(_latest("counts").alias("new"))
+    return latest.select("sales_id", "new.*").where(F.col("product_id").isNotNull()).select(*silver.SALES_COLUMNS)
 
 
 def daily_totals(spark: SparkSession, output_root: str) -> DataFrame:

@@ -61,3 +61,16 @@ def test_a_delivery_of_several_files_lands_in_one_micro_batch(spark):
     query.awaitTermination()
     assert query.lastProgress.batchId == 0
     assert {r.source_record_id for r in read_bronze(spark, f"{root}/raw").collect()} == {line[0] for line in lines}
+
+
+def test_the_stored_lines_are_not_shuffled(spark):
+    configure(spark)
+    root = new_work_dir(spark, "upsert")
+    upsert_batch(spark, root, delivery(spark, "2026-01-01", 1, [("A", "1", "2025-03-01", "5")]), 0)
+    lines = cleaned_sales(spark, root)
+    assert lines.count() == 1
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sales_id" not in plan
+    assert "Bucketed: true" in lines._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
