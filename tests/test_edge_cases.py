@@ -17,6 +17,7 @@ from stockyard.sources.csv_feed import csv_scan
 from stockyard.sources.feeds import DAILY_STOCK, PRODUCT, SALES
 from stockyard.sources.responses import COMMENT_SCHEMA, SEARCH_SCHEMA, TOPIC_SCHEMA, VIDEO_SCHEMA
 from stockyard.storage.audit import AuditLog
+from stockyard.storage import tables
 from stockyard.storage.tables import read_bronze
 
 T1 = dt.datetime(2026, 1, 2, 1, 0, 0)
@@ -88,6 +89,26 @@ def test_rows_of_one_delivery_stay_spread_over_tasks(spark):
     assert sum(r["count"] for r in per_task) == 40
 
 
+def test_one_raw_file_is_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "RAW_ROW_GROUP_BYTES", 64 * 1024)  # as if the file were large
+    path = new_work_dir(spark, "row_groups") + "/bronze_sales"
+    lines = [("a1", "2026-01-01", T1, f"S{i * 7919 % 100_003}", "7", "2025-01-01", str(i), "1", "0") for i in range(20_000)]
+    land_feed(spark, sales_feed(spark, lines).coalesce(1), SALES, path)
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    kept = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "65536")
+        raw = read_bronze(spark, path)
+        assert len(raw.inputFiles()) == 1
+        per_task = raw.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert len(per_task) > 1
+    assert sum(r["count"] for r in per_task) == 20_000
+
+
 def test_latest_delivery_of_a_date_wins_in_one_load(spark):
     path = new_work_dir(spark, "slices") + "/bronze_sales"
     feed = sales_feed(
